@@ -136,10 +136,12 @@ def correlation(clean_df: DataFrame) -> DataFrame:
     d = clean_df.where(F.col(DISTANCE).isNotNull()).select(
         "Year", F.col(DISTANCE).alias("x"), F.col(NIGHTS).cast("double").alias("y")
     )
-    parts = d.groupBy("Year").agg(*_moments())
-    total = d.agg(*_moments()).select(F.lit(None).cast("int").alias("Year"), "*")
-    both = parts.unionByName(total)
-    return both.select("Year", "n", _corr_expr().alias("correlation"))
+    # One pass: a rollup yields the per-year groups and the grand total together.
+    both = d.rollup("Year").agg(*_moments(), F.grouping_id().alias("_total"))
+    return both.select(
+        F.when(F.col("_total") == 0, F.col("Year")).alias("Year"),
+        "n", _corr_expr().alias("correlation"),
+    )
 
 
 def _moments() -> list[Column]:

@@ -76,7 +76,9 @@ def facility_dimension(facilities: DataFrame) -> DataFrame:
     means unknown and becomes null; StayLimitDays is the first run of digits
     in the free-text StayLimit.
     """
-    unknown = (F.col("FacilityLatitude") == 0) & (F.col("FacilityLongitude") == 0)
+    unknown = F.coalesce(
+        (F.col("FacilityLatitude") == 0) & (F.col("FacilityLongitude") == 0), F.lit(False)
+    )
     return facilities.select(
         F.col("FacilityID").cast("bigint").alias("FacilityID"),
         trimmed("FacilityName").alias("FacilityName"),
