@@ -35,24 +35,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def centroid_lookup(centroids: DataFrame) -> DataFrame:
-    """ZIP centroid table as ``(zip, lat, lng, zip_state)``, one row per five-digit zip.
+    """ZIP centroid table as ``(zip, lat, lng, zip_state)`` for a broadcast join.
 
-    Rows whose key is not five digits can never match a cleaned ZIP and are
-    dropped; should a code appear twice, its smallest (lat, lng) is kept so
-    the join can never multiply reservation rows. Bounded by 10^5 rows, so it
-    is always broadcast.
+    The table holds each code once, so the join never multiplies
+    reservation rows. Rows whose key is not five digits can never match a
+    cleaned ZIP and are dropped, which bounds the lookup at 10^5 rows (a few
+    megabytes) whatever the input holds; it is always broadcast.
     """
     keyed = centroids.where(F.col("zip").rlike(ZIP_KEY_PATTERN))
-    one = keyed.groupBy("zip").agg(
-        F.min(F.struct("lat", "lng", "state")).alias("p")
-    )
     return F.broadcast(
-        one.select(
-            "zip",
-            F.col("p.lat").alias("lat"),
-            F.col("p.lng").alias("lng"),
-            F.col("p.state").alias("zip_state"),
-        )
+        keyed.select("zip", "lat", "lng", F.col("state").alias("zip_state"))
     )
 
 

@@ -46,8 +46,32 @@ def conform(df: DataFrame) -> DataFrame:
 
 
 def read_export_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the stacked export table (Parquet) and align it to the standard layout."""
-    return conform(spark.read.parquet(path))
+    """Read the stacked export table (Parquet) in the standard layout.
+
+    When the stored columns have the standard types, the table is read with
+    the explicit schema (columns bound by name); otherwise each column is
+    cast. Missing columns fail either way.
+    """
+    stored = spark.read.parquet(path)
+    check_layout(stored.columns)
+    types = {f.name: f.dataType for f in stored.schema.fields}
+    if all(types.get(f.name) == f.dataType for f in RAW_SCHEMA.fields):
+        return spread(spark.read.schema(RAW_SCHEMA).parquet(path))
+    return spread(conform(stored))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    A small input stored as one large row group is read by a single task;
+    the parsing and distance work that follows then runs on one core. A
+    round-robin repartition fixes that. Large inputs arrive in many splits
+    and pass through untouched, so no extra shuffle happens at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_export_csv(
