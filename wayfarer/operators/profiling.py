@@ -153,11 +153,15 @@ def top_value_row(raw: DataFrame, column: str = "Marinaboat") -> DataFrame:
 def preview(raw: DataFrame, k: int = 5) -> DataFrame:
     """The first ``k`` export lines of each Year by reservation id, ranked 1..k.
 
+    Different lines sharing an id are ordered by their other columns in
+    export order (nulls first), so the choice is deterministic.
     ``row_number() <= k`` is planned as a partial group limit per task before
     the shuffle, so a year's lines are never gathered into one task.
     """
     year = year_of_source(SOURCE_FILE)
-    w = Window.partitionBy("Year").orderBy(F.col("HistoricalReservationID").asc_nulls_last())
+    ties = [F.col(c).asc_nulls_first() for c in raw.columns if c != "HistoricalReservationID"]
+    w = Window.partitionBy("Year").orderBy(
+        F.col("HistoricalReservationID").asc_nulls_last(), *ties)
     with_year = raw.withColumn("Year", year)
     ranked = with_year.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("rank", "Year", *raw.columns)
