@@ -208,3 +208,9 @@ def trip_chaining(spark: SparkSession, folder: str,
                   max_gap_days: int = trips.DEFAULT_MAX_GAP_DAYS) -> DataFrame:
     """Trip legs: distance from the previous stay of the same booking customer, else from home."""
     return trips.trip_legs(_c(spark, folder), None, max_gap_days)
+
+
+def trip_leg_summary(spark: SparkSession, folder: str,
+                     max_gap_days: int = trips.DEFAULT_MAX_GAP_DAYS) -> DataFrame:
+    """Per Year: trip legs from home and from a previous stay, with mean distances."""
+    return trips.trip_summary(trip_chaining(spark, folder, max_gap_days))
