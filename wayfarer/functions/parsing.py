@@ -45,8 +45,7 @@ def parse_int(c: Column | str) -> Column:
     Anything else, or a value outside the int range, is null.
     """
     t = trimmed(c)
-    head = F.regexp_extract(t, INT_PATTERN, 1)
-    return F.when(head != "", head.try_cast("int"))
+    return F.when(t.rlike(INT_PATTERN), F.substring_index(t, ".", 1).try_cast("int"))
 
 
 def parse_double(c: Column | str) -> Column:
@@ -67,8 +66,7 @@ def parse_date(c: Column | str) -> Column:
     Impossible dates such as ``0000-00-00`` or ``2013-02-30`` are null too.
     """
     t = trimmed(c)
-    day = F.regexp_extract(t, DATE_PATTERN, 1)
-    return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
+    return F.when(t.rlike(DATE_PATTERN), F.substring(t, 1, 10).try_cast("date"))
 
 
 def normalize_zip(c: Column | str) -> Column:
