@@ -188,15 +188,17 @@ def distance_quantiles(
     )
 
 
-def distinct_zips_by_facility(clean_df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_zips_by_facility(clean_df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Row count and approximate distinct customer ZIPs per Year and facility.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; small counts are
-    exact, because the sketch keeps exact registers until it fills.
+    A mergeable HyperLogLog sketch (Apache DataSketches) per group, combined
+    map-side before the shuffle. While a group holds few values the sketch
+    keeps the hashed values themselves, so small counts come out exact; with
+    2^14 registers the relative standard error of large counts is 0.8%.
     """
     return clean_df.groupBy("Year", "FacilityID").agg(
         F.count(F.lit(1)).alias("Reservations"),
-        F.approx_count_distinct("CustomerZIP", rsd).alias("ZipCount"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("CustomerZIP", lg_config_k)).alias("ZipCount"),
     )
 
 
