@@ -79,3 +79,25 @@ def test_append_same_file_twice_is_one_load(spark, sf001):
     twice = yearly.append_export(spark, raw.where(F.col("SourceFile") == latest),
                                  inputs.centroids(spark, sf001), store)
     assert once.count() == twice.count() == yearly.cleaned_for(spark, sf001).count()
+
+
+def test_analyses_can_read_a_stored_cleaned_table(spark, sf001):
+    from wayfarer.plans import analyses
+    from wayfarer.plans.inputs import CLEANED_STORE_CONF
+
+    store = tempfile.mkdtemp(prefix="cleaned-")
+    yearly.clean_reservations(spark, sf001, store=store)
+    def key(t):
+        return tuple((x is None, str(x)) for x in t[:3])
+
+    direct = sorted(map(tuple, analyses.state_od_flows(spark, sf001).collect()), key=key)
+    spark.conf.set(CLEANED_STORE_CONF, store)
+    try:
+        stored = analyses.state_od_flows(spark, sf001)
+        assert "ArrowEvalPython" not in stored._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, stored.collect()), key=key)
+    finally:
+        spark.conf.unset(CLEANED_STORE_CONF)
+    assert [g[:4] for g in got] == [d[:4] for d in direct]
+    for g, d in zip(got, direct):
+        assert (g[4] is None and d[4] is None) or abs(g[4] - d[4]) < 1e-9

@@ -37,8 +37,24 @@ def organizations(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "organizations"))
 
 
+# Session setting naming a stored cleaned table (written by clean_reservations or
+# all_yearly_reports) that analyses read instead of cleaning the raw exports again.
+CLEANED_STORE_CONF = "wayfarer.cleanedStore"
+
+
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned reservations of a data folder, as a lazy plan over its raw exports."""
+    """The cleaned reservations of a data folder.
+
+    A lazy plan over the raw exports, unless the session names a stored
+    cleaned table in ``wayfarer.cleanedStore``: at scale the exports are then
+    parsed and geocoded once, and every analysis scans the stored table,
+    pruned to the columns and years it needs.
+    """
     from wayfarer.operators.cleaning import clean
+    from wayfarer.schema import CLEAN_COLUMNS
+    from wayfarer.sources.store import read_years
 
+    store = spark.conf.get(CLEANED_STORE_CONF, None)
+    if store:
+        return read_years(spark, store).select(*CLEAN_COLUMNS)
     return clean(reservations(spark, folder), centroids(spark, folder))
