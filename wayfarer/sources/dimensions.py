@@ -52,6 +52,17 @@ def read_centroids(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_dimension_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read a dimension table exported as CSV with a header line, all columns as text.
+
+    Fields may hold quoted line breaks and doubled quotes (HTML descriptions).
+    """
+    return (
+        spark.read.option("header", True).option("multiLine", True)
+        .option("escape", '"').option("encoding", encoding).csv(path)
+    )
+
+
 def state_codes(states: DataFrame, column: str = "States") -> DataFrame:
     """The allow-list of state codes as one column ``code``; at most 676 rows."""
     return F.broadcast(
@@ -109,5 +120,6 @@ __all__ = [
     "centroid_lookup",
     "facility_dimension",
     "read_centroids",
+    "read_dimension_csv",
     "state_codes",
 ]

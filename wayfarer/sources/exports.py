@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.parsing import year_of_source
-from wayfarer.schema import EXPORT_COLUMNS, RAW_SCHEMA, SOURCE_FILE, TEXT_SCHEMA
+from wayfarer.schema import EXPORT_COLUMNS, RAW_SCHEMA, SOURCE_FILE
 
 
 class ExportLayoutError(ValueError):
@@ -81,23 +81,25 @@ def read_export_csv(
 ) -> DataFrame:
     """Read yearly CSV exports with header lines as text, one row per line.
 
-    ``SourceFile`` is taken from each line's file name. All files given in
-    one call must share one header layout (Spark binds CSV columns by
-    position within a read and fails on a header that differs); read files
-    with other layouts separately and combine with :func:`stack_exports`.
-    Latin-1 exports are read with ``encoding="ISO-8859-1"``.
+    Every column is read as text (no type inference pass). Each file's
+    columns are named by its own header line and aligned to the standard
+    layout by name, so files whose columns come in a different order stack
+    correctly; a file lacking a column fails. ``SourceFile`` is the file
+    name. Latin-1 exports are read with ``encoding="ISO-8859-1"``.
     """
-    df = (
-        spark.read.schema(TEXT_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("encoding", encoding)
-        .csv(list(paths) if not isinstance(paths, str) else paths)
-    )
-    df = df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
-    return conform(df)
+    files = [paths] if isinstance(paths, str) else list(paths)
+    parts = []
+    for path in files:
+        df = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("encoding", encoding)
+            .csv(path)
+        )
+        parts.append(conform(df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))))
+    return stack_exports(parts)
 
 
 def stack_exports(parts: Sequence[DataFrame]) -> DataFrame:

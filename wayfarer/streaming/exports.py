@@ -32,12 +32,15 @@ def read_export_stream(
     """Export lines from files arriving in ``landing``, in the standard layout.
 
     Parquet files carry ``SourceFile`` as a column; CSV files (with header)
-    take it from the file name.
+    take it from the file name. A stream binds CSV columns by position, so a
+    CSV file whose header is not in the standard order fails the batch
+    instead of swapping columns silently.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
         df = (
-            reader.schema(TEXT_SCHEMA).option("header", True).option("escape", '"')
+            reader.schema(TEXT_SCHEMA).option("header", True).option("enforceSchema", False)
+            .option("escape", '"')
             .option("multiLine", True).csv(landing)
             .withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
         )
