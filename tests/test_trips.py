@@ -30,3 +30,42 @@ def test_legs(spark):
     assert out[("0000000002", 1)].LegDistance is None
     assert out[("0000000002", 2)].origin == "previous_stay"
     assert out[("0000000002", 2)].LegDistance == pytest.approx(vincenty_miles_py(44.0, -110.0, 44.5, -111.0))
+
+
+def test_two_level_order_matches_one_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(11)
+    d0 = dt.date(2014, 1, 1)
+    rows = []
+    for i in range(400):
+        key = rnd.choice(["0000000001", "0000000002", "0000000003"])  # a few hot customers
+        start = d0 + dt.timedelta(days=rnd.randint(0, 60))
+        rows.append((f"{key}-{i}", 2014, rnd.randint(1, 5), start,
+                     start + dt.timedelta(days=rnd.randint(0, 4)), 40 + rnd.random(),
+                     -110 - rnd.random(), 39.0, -105.0, 1.0))
+    df = spark.createDataFrame(rows, SCHEMA)
+    legs = trip_legs(df, max_gap_days=2)
+    order = ["StartDate", "EndDate", "FacilityID", "FacilityLatitude", "FacilityLongitude"]
+    w = Window.partitionBy("k").orderBy(*order)
+    ref = df.withColumn("k", F.regexp_extract("OrderNumber", r"^([^-]+)", 1)).select(
+        "k", "FacilityID", "StartDate", "EndDate", "FacilityLatitude",
+        F.row_number().over(w).alias("leg"),
+        F.datediff("StartDate", F.lag("EndDate").over(w)).alias("gap"))
+    want = {(r.k, r.leg): (r.gap is not None and 0 <= r.gap <= 2) for r in ref.collect()}
+    got = {(r.CustomerKey, r.leg): r.origin == "previous_stay" for r in legs.collect()}
+    assert got == want
+
+
+def test_null_customer_key_keeps_rows(spark):
+    from pyspark.sql import functions as F
+
+    d = dt.date
+    rows = [("x-1", 2014, 1, d(2014, 6, 1), d(2014, 6, 2), 44.0, -110.0, 40.0, -105.0, 1.0),
+            ("x-2", 2014, 2, d(2014, 6, 3), d(2014, 6, 4), 44.5, -111.0, 40.0, -105.0, 2.0)]
+    legs = trip_legs(spark.createDataFrame(rows, SCHEMA), customer=F.lit(None).cast("string"))
+    got = sorted((r.leg, r.origin) for r in legs.collect())
+    assert got == [(1, "home"), (2, "previous_stay")]

@@ -5,10 +5,7 @@ within ``max_gap_days`` after the previous stay ended is a leg of a road
 trip: its distance is measured from the previous facility. Any other stay
 starts from home (the customer ZIP centroid), like DistanceTraveled.
 
-The exports carry no customer id, so the customer key is a parameter. The
-window runs per customer; Spark sorts each customer's rows within a task and
-spills to disk when a customer is large, and adaptive execution splits
-oversized shuffle partitions made of many customers.
+The exports carry no customer id, so the customer key is a parameter.
 """
 
 from __future__ import annotations
@@ -41,6 +38,14 @@ def trip_legs(
     Columns: CustomerKey, leg (1 for the customer's first stay), Year,
     FacilityID, StartDate, EndDate, origin ('home' or 'previous_stay'),
     LegDistance (miles from the origin) and DistanceTraveled (from home).
+
+    Stays are ordered per customer by start date (then end date, facility
+    and its location). The ordering runs in two levels so a customer with a
+    huge number of stays never lands in one task: a window per customer and
+    start day orders each day's stays, and a second window over one summary
+    row per customer and day (its last stay and its number of stays) hands
+    each day the stay before it. A customer holding a third of all rows is
+    spread over as many tasks as it has distinct start days.
     """
     key = order_customer() if customer is None else customer
     base = clean_df.select(
@@ -48,18 +53,42 @@ def trip_legs(
         "FacilityLatitude", "FacilityLongitude", "CustomerLatitude", "CustomerLongitude",
         "DistanceTraveled",
     )
-    w = Window.partitionBy("CustomerKey").orderBy(
-        "StartDate", "EndDate", "FacilityID", "FacilityLatitude", "FacilityLongitude"
-    )
-    prev_end = F.lag("EndDate").over(w)
-    gap = F.datediff(F.col("StartDate"), prev_end)
-    chained = base.select(
+    order = ["StartDate", "EndDate", "FacilityID", "FacilityLatitude", "FacilityLongitude"]
+    stay = F.struct(F.col("EndDate").alias("end"), F.col("FacilityLatitude").alias("lat"),
+                    F.col("FacilityLongitude").alias("lng"))
+
+    in_day = Window.partitionBy("CustomerKey", "StartDate").orderBy(*order)
+    ranked = base.select(
         "*",
-        F.row_number().over(w).alias("leg"),
-        F.when((gap >= 0) & (gap <= max_gap_days), F.lit(True)).otherwise(F.lit(False)).alias(
-            "_chain"),
-        F.lag("FacilityLatitude").over(w).alias("_plat"),
-        F.lag("FacilityLongitude").over(w).alias("_plng"),
+        F.row_number().over(in_day).alias("_pos"),
+        F.lag(stay).over(in_day).alias("_prev_in_day"),
+    )
+    days = base.groupBy("CustomerKey", "StartDate").agg(
+        F.max_by(stay, F.struct(*[F.col(c) for c in order])).alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    by_day = Window.partitionBy("CustomerKey").orderBy("StartDate")
+    before = days.select(
+        "CustomerKey", "StartDate",
+        F.lag("_last").over(by_day).alias("_prev_day"),
+        F.coalesce(
+            F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_earlier"),
+    )
+    # Null-safe on the key, so stays of a missing customer key are kept too.
+    before = before.withColumnsRenamed({"CustomerKey": "_bkey", "StartDate": "_bday"})
+    joined = ranked.join(
+        before,
+        ranked["CustomerKey"].eqNullSafe(before["_bkey"]) & (ranked["StartDate"] == before["_bday"]),
+    )
+    prev = F.when(F.col("_pos") == 1, F.col("_prev_day")).otherwise(F.col("_prev_in_day"))
+    gap = F.datediff(F.col("StartDate"), prev["end"])
+    chained = joined.select(
+        *base.columns,
+        (F.col("_earlier") + F.col("_pos")).cast("int").alias("leg"),
+        F.coalesce((gap >= 0) & (gap <= max_gap_days), F.lit(False)).alias("_chain"),
+        prev["lat"].alias("_plat"),
+        prev["lng"].alias("_plng"),
     )
     origin_lat = F.when(F.col("_chain"), F.col("_plat")).otherwise(F.col("CustomerLatitude"))
     origin_lng = F.when(F.col("_chain"), F.col("_plng")).otherwise(F.col("CustomerLongitude"))
@@ -67,8 +96,7 @@ def trip_legs(
     legs = with_geodesic_miles(with_origin, "LegDistance", "_olat", "_olng",
                                "FacilityLatitude", "FacilityLongitude")
     return legs.select(
-        "CustomerKey", F.col("leg").cast("int").alias("leg"), "Year", "FacilityID",
-        "StartDate", "EndDate",
+        "CustomerKey", "leg", "Year", "FacilityID", "StartDate", "EndDate",
         F.when(F.col("_chain"), F.lit("previous_stay")).otherwise(F.lit("home")).alias("origin"),
         "LegDistance", "DistanceTraveled",
     )
