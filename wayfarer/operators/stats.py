@@ -23,23 +23,6 @@ CURVE_TO_MILES = 950.0
 SKIP_EARLIEST_YEARS = 2
 
 
-def cohort_label(nights: Column | None = None) -> Column:
-    """'short' for stays under three nights (zero and negative included), else 'long'."""
-    return F.when(short_cohort(nights), F.lit("short")).when(long_cohort(nights), F.lit("long"))
-
-
-def yearly_cohort_means(clean_df: DataFrame) -> DataFrame:
-    """Mean distance per Year and cohort, with every Year of the input present.
-
-    Conditional aggregation keeps years where a cohort is empty (mean null).
-    """
-    per_year = clean_df.groupBy("Year").agg(
-        F.avg(F.when(short_cohort(), F.col(DISTANCE))).alias("short"),
-        F.avg(F.when(long_cohort(), F.col(DISTANCE))).alias("long"),
-    )
-    return per_year.unpivot("Year", ["short", "long"], "cohort", "mean")
-
-
 def cohort_summary(clean_df: DataFrame, skip_years: int = SKIP_EARLIEST_YEARS) -> DataFrame:
     """Centre and scale of each cohort's yearly mean distance across years.
 
@@ -47,26 +30,36 @@ def cohort_summary(clean_df: DataFrame, skip_years: int = SKIP_EARLIEST_YEARS) -
     whose cohort mean is null. Centre is the unweighted mean of the n yearly
     means; scale is their population deviation times sqrt(n), which is
     larger than a standard error, so comparisons built on it are a rough
-    ("pseudo") measure and not a significance test.
+    ("pseudo") measure and not a significance test. One pass over the rows;
+    everything after the per-year aggregate runs on one row per year.
     """
-    means = yearly_cohort_means(clean_df)
-    years = means.select("Year").distinct()
-    # A few dozen years at most: the ordering window over them is tiny.
-    ranked = years.withColumn("_pos", F.row_number().over(Window.orderBy("Year")))
-    late = ranked.where(F.col("_pos") > skip_years).select("Year")
-    kept = means.join(F.broadcast(late), "Year", "left_semi").where(F.col("mean").isNotNull())
-    stats = kept.groupBy("cohort").agg(
-        F.count("mean").alias("n_years"),
-        F.avg("mean").alias("centre"),
-        (F.stddev_pop("mean") * F.sqrt(F.count("mean"))).alias("scale"),
+    per_year = clean_df.groupBy("Year").agg(
+        F.avg(F.when(short_cohort(), F.col(DISTANCE))).alias("short"),
+        F.avg(F.when(long_cohort(), F.col(DISTANCE))).alias("long"),
     )
-    spark = clean_df.sparkSession
-    both = spark.createDataFrame([("short",), ("long",)], "cohort string")
-    return both.join(stats, "cohort", "left").select(
-        "cohort",
-        F.coalesce(F.col("n_years"), F.lit(0)).cast("bigint").alias("n_years"),
-        "centre", "scale",
+    # One row per year (a few dozen): a global ordering window is cheap here.
+    late = per_year.withColumn("_pos", F.row_number().over(Window.orderBy("Year"))).where(
+        F.col("_pos") > skip_years
     )
+    stats = late.agg(*[
+        expr
+        for c in ("short", "long")
+        for expr in (
+            F.count(c).alias(f"{c}_n"),
+            F.avg(c).alias(f"{c}_centre"),
+            (F.stddev_pop(c) * F.sqrt(F.count(c))).alias(f"{c}_scale"),
+        )
+    ])
+    rows = F.explode(F.array(*[
+        F.struct(
+            F.lit(c).alias("cohort"),
+            F.col(f"{c}_n").cast("bigint").alias("n_years"),
+            F.col(f"{c}_centre").alias("centre"),
+            F.col(f"{c}_scale").alias("scale"),
+        )
+        for c in ("short", "long")
+    ])).alias("r")
+    return stats.select(rows).select("r.*")
 
 
 def pseudo_pvalue(summary: DataFrame) -> DataFrame:
