@@ -60,3 +60,17 @@ def test_filter_on_distance_plans_quickly_and_evaluates_once(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert out.count() == 1
+
+
+@pytest.mark.parametrize("pts,miles", [
+    ((0, 0, 0, 1), 69.0934), ((0, 0, 90, 0), 6218.4078), ((46.6, -112.0, 45.6, -122.6), 512.1192),
+    ((44, -71, 0, 0), 5282.5979), ((40, -100, 40, -100), 0.0), ((0, 0, 0.5, 179.7), 12396.5276),
+])
+def test_haversine_check_values(spark, pts, miles):
+    from pyspark.sql import functions as F
+
+    from wayfarer.functions.geodesic import haversine_miles
+
+    df = spark.createDataFrame([tuple(float(x) for x in pts)], "a double, b double, c double, d double")
+    got = df.select(haversine_miles(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0]
+    assert got == pytest.approx(miles, abs=1e-4)

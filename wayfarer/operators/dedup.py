@@ -2,8 +2,8 @@
 
 Exact repeats are removed with a distinct on all columns: Spark hashes every
 column, de-duplicates map-side first and shuffles only distinct lines.
-Choosing one line per id (latest or earliest export year) is an aggregate
-``max_by``/``min_by`` over a struct of the line, so it too combines map-side
+Choosing one line per id (the latest export year) is an aggregate
+``max_by`` over a struct of the line, so it too combines map-side
 and a hot id costs one partial row per task instead of one task holding all
 its lines.
 """
@@ -24,27 +24,14 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def _pick_line(raw: DataFrame, latest: bool) -> DataFrame:
+def latest_per_id(raw: DataFrame) -> DataFrame:
+    """One line per reservation id: a line from the id's latest export year."""
     rest = [c for c in raw.columns if c != ID]
     year = year_of_source(SOURCE_FILE)
     # Order key: export year first; the whole line breaks ties so the choice is deterministic.
-    order = F.struct(
-        F.coalesce(year, F.lit(-(2 ** 31) if latest else 2 ** 31 - 1)).alias("y"),
-        *[F.col(c) for c in rest],
-    )
+    order = F.struct(F.coalesce(year, F.lit(-(2 ** 31))).alias("y"), *[F.col(c) for c in rest])
     line = F.struct(*[F.col(c) for c in rest])
-    pick = F.max_by(line, order) if latest else F.min_by(line, order)
-    return raw.groupBy(ID).agg(pick.alias("_line")).select(ID, "_line.*")
-
-
-def latest_per_id(raw: DataFrame) -> DataFrame:
-    """One line per reservation id: a line from the id's latest export year."""
-    return _pick_line(raw, latest=True)
-
-
-def earliest_per_id(raw: DataFrame) -> DataFrame:
-    """One line per reservation id: a line from the id's earliest export year."""
-    return _pick_line(raw, latest=False)
+    return raw.groupBy(ID).agg(F.max_by(line, order).alias("_line")).select(ID, "_line.*")
 
 
 def upsert(existing: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -117,8 +117,3 @@ def with_year(df: DataFrame) -> DataFrame:
     return df.select(year_of_source(SOURCE_FILE).alias("Year"), *df.columns)
 
 
-def only_years(df: DataFrame, years: Sequence[int] | None) -> DataFrame:
-    """Keep lines of the given export years (all when ``years`` is None)."""
-    if years is None:
-        return df
-    return df.where(year_of_source(SOURCE_FILE).isin([int(y) for y in years]))

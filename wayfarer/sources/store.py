@@ -9,7 +9,6 @@ on the partition column, so only the chosen years' folders are listed and read.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -85,30 +84,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` as Parquet in the shared folder and read it back.
-
-    Later stages then restart from the written files instead of recomputing
-    the whole plan when an executor is lost.
-    """
-    path = run_folder(spark, name)
-    write_table(df, path)
-    return spark.read.parquet(path)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local store path can be used by Python file APIs."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 # --- versioned tables ---------------------------------------------------------
 # A keyed table that is rewritten as a whole (a merge) cannot overwrite the
 # files it is reading. Each merge therefore writes a new version folder
