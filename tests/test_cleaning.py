@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayfarer.operators import cleaning
 from wayfarer.schema import CLEAN_COLUMNS, RAW_SCHEMA
 
+# Export lines and centroids below are made up for the test.
 GOOD = {
     "HistoricalReservationID": 1, "OrderNumber": "0000000001-1", "UseType": "Overnight",
     "FacilityID": "234567", "FacilityZIP": "59601-0112", "FacilityState": "MT",

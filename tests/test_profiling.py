@@ -54,6 +54,7 @@ def test_null_profile_counts_blank_as_absent(spark):
 
 
 def test_top_value_row_ties_and_all_null(spark):
+    # Export lines made up for the test.
     df = spark.createDataFrame(
         [(5, "2012.csv", "1", "P", "3"), (4, "2013.csv", "2", "Q", "3.0"), (4, "2011.csv", "3", "R", "3"),
          (1, "2010.csv", "4", "S", "x")],

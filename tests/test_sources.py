@@ -30,6 +30,7 @@ def write_csv(folder, name, columns, rows, encoding="utf-8"):
 
 
 def test_files_with_different_header_orders_align_by_name(spark):
+    # The export lines written here are made up for the test.
     folder = tempfile.mkdtemp(prefix="exports-")
     cols = list(EXPORT_COLUMNS)
     a = write_csv(folder, "2014.csv", cols, [{"HistoricalReservationID": "1", "CustomerZIP": "02134",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.normal import normal_cdf, normal_pdf
 from wayfarer.operators import reports, stats, trends
 
+# Rows in these tests are made up: years, stays and distances chosen to exercise each rule.
 SCHEMA = "Year int, LengthOfStay int, DistanceTraveled double, CustomerState string"
 
 

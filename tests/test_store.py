@@ -14,7 +14,7 @@ from wayfarer.sources.store import read_years, write_years
 
 def test_rerun_replaces_only_chosen_years(spark, sf001):
     store = tempfile.mkdtemp(prefix="store-")
-    # A stale row for a year the data has and one for a year it lacks.
+    # Made-up stale rows: one for a year the data has and one for a year it lacks.
     stale = spark.createDataFrame([(2012, "ZZ", 1.0), (1999, "ZZ", 2.0)],
                                   "Year int, CustomerState string, AvgDistance double")
     write_years(stale, store)

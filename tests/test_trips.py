@@ -15,6 +15,7 @@ SCHEMA = ("OrderNumber string, Year int, FacilityID int, StartDate date, EndDate
 
 
 def test_legs(spark):
+    # Orders, dates and places are made up for the test.
     d = dt.date
     rows = [
         ("0000000001-1", 2014, 1, d(2014, 6, 1), d(2014, 6, 3), 44.0, -110.0, 40.0, -105.0, 1.0),
