@@ -101,3 +101,11 @@ def test_analyses_can_read_a_stored_cleaned_table(spark, sf001):
     assert [g[:4] for g in got] == [d[:4] for d in direct]
     for g, d in zip(got, direct):
         assert (g[4] is None and d[4] is None) or abs(g[4] - d[4]) < 1e-9
+
+
+def test_clean_with_quarantine_accounts_for_every_line(spark, sf001):
+    base = tempfile.mkdtemp(prefix="clean-")
+    kept = yearly.clean_reservations(spark, sf001, store=os.path.join(base, "cleaned"),
+                                     quarantine=os.path.join(base, "rejected"))
+    dropped = spark.read.parquet(os.path.join(base, "rejected"))
+    assert kept.count() + dropped.count() == inputs.reservations(spark, sf001).count()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import reports
-from wayfarer.operators.cleaning import clean
+from wayfarer.operators.cleaning import clean, rejected
 from wayfarer.plans import inputs
 from wayfarer.schema import SOURCE_FILE
 from wayfarer.sources.store import read_years, run_folder, write_years
@@ -104,13 +104,18 @@ def run_report(
 # --- jobs over a data folder --------------------------------------------------
 
 def clean_reservations(spark: SparkSession, folder: str, years: Sequence[int] | None = None,
-                       store: str | None = None) -> DataFrame:
+                       store: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Clean the exports of the chosen years into the Year-partitioned cleaned table.
 
     Returns the stored table. Rerunning some years replaces only those years.
+    With ``quarantine``, the dropped lines and the first check each fails are
+    written there, beside the cleaned table, for the same years.
     """
     path = store or run_folder(spark, "cleaned")
     write_years(cleaned_for(spark, folder, years), path)
+    if quarantine:
+        raw = _years_filter(inputs.reservations(spark, folder), years)
+        write_years(rejected(raw), quarantine)
     return read_years(spark, path)
 
 
