@@ -109,3 +109,27 @@ def test_clean_with_quarantine_accounts_for_every_line(spark, sf001):
                                      quarantine=os.path.join(base, "rejected"))
     dropped = spark.read.parquet(os.path.join(base, "rejected"))
     assert kept.count() + dropped.count() == inputs.reservations(spark, sf001).count()
+
+
+def test_one_pass_reports_equal_separate_reports(spark, sf001):
+    from wayfarer.operators import reports
+
+    root = tempfile.mkdtemp(prefix="reports-")
+    summary = {(r.report, r.Year): r.rows for r in yearly.all_yearly_reports(spark, sf001, root=root).collect()}
+    c = yearly.cleaned_for(spark, sf001)
+    for name, report in yearly.YEARLY_REPORTS.items():
+        want = report(c)
+        got = read_years(spark, os.path.join(root, name))
+        assert got.columns == want.columns, name
+
+        def key(t):
+            return tuple((x is None, str(x)) for x in t)
+
+        g = sorted(map(tuple, got.collect()), key=key)
+        w = sorted(map(tuple, want.collect()), key=key)
+        assert len(g) == len(w), name
+        for a, b in zip(g, w):
+            for x, y in zip(a, b):
+                assert (x is None and y is None) or x == y or abs(x - y) <= 1e-9 * max(1, abs(y)), name
+        assert sum(v for (n, _), v in summary.items() if n == name) == len(w)
+    assert set(reports.YEARLY_GROUPINGS) == set(yearly.YEARLY_REPORTS)

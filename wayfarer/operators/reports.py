@@ -235,3 +235,80 @@ def state_zip_mismatch(clean_df: DataFrame, centroids: DataFrame) -> DataFrame:
     return mism.groupBy("CustomerState", "zip_state").agg(
         F.count(F.lit(1)).alias("Reservations")
     )
+
+
+# The eight yearly reports as grouping sets of one aggregate: report name, grouping columns.
+YEARLY_GROUPINGS: dict[str, tuple[str, ...]] = {
+    "distance_by_customer_state": ("Year", "CustomerState"),
+    "distance_by_customer_zip": ("Year", "CustomerZIP"),
+    "distance_by_facility_state": ("Year", "FacilityState"),
+    "distance_by_facility_zip": ("Year", "FacilityZIP"),
+    "short_stay_distance_stats": ("Year",),
+    "long_stay_distance_stats": ("Year",),
+    "equipment_totals": ("Year",),
+    "nights_counts": ("Year", NIGHTS),
+}
+
+
+def yearly_grouping_keys() -> list[str]:
+    """All grouping columns of the yearly reports, in first-use order."""
+    return list(dict.fromkeys(c for cols in YEARLY_GROUPINGS.values() for c in cols))
+
+
+def yearly_reports_one_pass(
+    clean_df: DataFrame,
+    excluded_states: Sequence[str] = COHORT_EXCLUDED_STATES,
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """All eight yearly reports from a single scan of the cleaned rows.
+
+    One ``GROUPING SETS`` aggregate computes every report's groups at once:
+    each row is expanded once per grouping set and combined map-side, so the
+    table is read a single time however many reports there are. Returns the
+    combined aggregate (small: one row per report group) and, per report, a
+    projection of it. Stage the combined aggregate (write it, or cache it)
+    before taking the projections, so the scan is not repeated per report.
+    """
+    keys = yearly_grouping_keys()
+    sets = list(dict.fromkeys(YEARLY_GROUPINGS.values()))
+    d = F.col(DISTANCE)
+    outside = ~F.col("CustomerState").isin(list(excluded_states)) if excluded_states else F.lit(True)
+    short = F.when(short_cohort() & outside, d)
+    long_ = F.when(long_cohort() & outside, d)
+    combined = clean_df.groupingSets([list(s) for s in sets], *keys).agg(
+        F.grouping_id().alias("_set"),
+        F.avg(d).alias("AvgDistance"),
+        F.count(F.lit(1)).alias("Reservations"),
+        F.avg(short).alias("s_avg"), F.max(short).alias("s_max"),
+        F.min(short).alias("s_min"), F.stddev_samp(short).alias("s_sd"),
+        F.avg(long_).alias("l_avg"), F.max(long_).alias("l_max"),
+        F.min(long_).alias("l_min"), F.stddev_samp(long_).alias("l_sd"),
+        *[F.sum(c).cast("bigint").alias(c) for c in EQUIPMENT],
+    )
+    return combined, yearly_report_views(combined)
+
+
+def _set_id(cols: Sequence[str], keys: Sequence[str]) -> int:
+    # grouping_id: one bit per grouping column, first column highest, 1 when aggregated away.
+    n = len(keys)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(keys) if k not in cols)
+
+
+def yearly_report_views(combined: DataFrame) -> dict[str, DataFrame]:
+    """Split the combined grouping-sets aggregate into the eight report tables."""
+    keys = yearly_grouping_keys()
+    def part(name: str) -> DataFrame:
+        return combined.where(F.col("_set") == _set_id(YEARLY_GROUPINGS[name], keys))
+
+    def stats(prefix: str) -> list[Column]:
+        return [F.col(f"{prefix}_avg").alias("AvgDist"), F.col(f"{prefix}_max").alias("MaxDist"),
+                F.col(f"{prefix}_min").alias("MinDist"), F.col(f"{prefix}_sd").alias("StddevDist")]
+
+    views = {
+        name: part(name).select(*cols, "AvgDistance")
+        for name, cols in YEARLY_GROUPINGS.items() if name.startswith("distance_by_")
+    }
+    views["short_stay_distance_stats"] = part("short_stay_distance_stats").select("Year", *stats("s"))
+    views["long_stay_distance_stats"] = part("long_stay_distance_stats").select("Year", *stats("l"))
+    views["equipment_totals"] = part("equipment_totals").select("Year", *EQUIPMENT)
+    views["nights_counts"] = part("nights_counts").select("Year", NIGHTS, "Reservations")
+    return views

@@ -20,7 +20,7 @@ from wayfarer.operators import reports
 from wayfarer.operators.cleaning import clean, rejected
 from wayfarer.plans import inputs
 from wayfarer.schema import SOURCE_FILE
-from wayfarer.sources.store import read_years, run_folder, write_years
+from wayfarer.sources.store import read_years, run_folder, write_table, write_years
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -210,19 +210,25 @@ def all_yearly_reports(spark: SparkSession, folder: str, years: Sequence[int] |
                        root: str | None = None) -> DataFrame:
     """Clean once, then produce the eight yearly reports, each in its own store.
 
-    The cleaned table is written first (``<root>/cleaned``) and every report
-    reads it back, so the raw exports are parsed and geocoded once however
-    many reports run, and lost executors recompute from the written table.
-    Returns one row per report and Year with the stored row count.
+    The cleaned table is written first (``<root>/cleaned``); lost executors
+    then recompute from it rather than from the raw exports. One grouping-sets
+    aggregate over it computes all eight reports in a single scan; that small
+    result is staged (``<root>/combined``) and split into one Year-partitioned
+    store per report (``<root>/<report>``). Returns one row per report and
+    Year with the stored row count.
     """
     base = (root or run_folder(spark, "yearly_reports")).rstrip("/")
     cleaned_path = f"{base}/cleaned"
     write_years(cleaned_for(spark, folder, years), cleaned_path)
     c = read_years(spark, cleaned_path, years)
+    combined, _ = reports.yearly_reports_one_pass(c)
+    staged = f"{base}/combined"
+    write_table(combined, staged)
+    views = reports.yearly_report_views(spark.read.parquet(staged))
     summaries = []
-    for name, report in YEARLY_REPORTS.items():
+    for name in YEARLY_REPORTS:
         path = f"{base}/{name}"
-        write_years(report(c), path)
+        write_years(views[name], path)
         stored = read_years(spark, path, years)
         summaries.append(
             stored.groupBy("Year").agg(F.count(F.lit(1)).alias("rows")).select(
