@@ -133,3 +133,13 @@ def test_one_pass_reports_equal_separate_reports(spark, sf001):
                 assert (x is None and y is None) or x == y or abs(x - y) <= 1e-9 * max(1, abs(y)), name
         assert sum(v for (n, _), v in summary.items() if n == name) == len(w)
     assert set(reports.YEARLY_GROUPINGS) == set(yearly.YEARLY_REPORTS)
+
+
+def test_rebalanced_write_has_few_files_per_year(spark, sf001):
+    store = tempfile.mkdtemp(prefix="cleaned-")
+    plain = yearly.clean_reservations(spark, sf001, store=store, rebalance=True)
+    for year_dir in os.listdir(store):
+        if year_dir.startswith("Year="):
+            files = [f for f in os.listdir(os.path.join(store, year_dir)) if f.endswith(".parquet")]
+            assert 1 <= len(files) <= 2
+    assert plain.count() == yearly.cleaned_for(spark, sf001).count()

@@ -104,15 +104,18 @@ def run_report(
 # --- jobs over a data folder --------------------------------------------------
 
 def clean_reservations(spark: SparkSession, folder: str, years: Sequence[int] | None = None,
-                       store: str | None = None, quarantine: str | None = None) -> DataFrame:
+                       store: str | None = None, quarantine: str | None = None,
+                       rebalance: bool = False) -> DataFrame:
     """Clean the exports of the chosen years into the Year-partitioned cleaned table.
 
     Returns the stored table. Rerunning some years replaces only those years.
     With ``quarantine``, the dropped lines and the first check each fails are
-    written there, beside the cleaned table, for the same years.
+    written there, beside the cleaned table, for the same years. ``rebalance``
+    evens out the files per year when the exports mix years (see
+    :func:`wayfarer.sources.store.write_years`).
     """
     path = store or run_folder(spark, "cleaned")
-    write_years(cleaned_for(spark, folder, years), path)
+    write_years(cleaned_for(spark, folder, years), path, rebalance=rebalance)
     if quarantine:
         raw = _years_filter(inputs.reservations(spark, folder), years)
         write_years(rejected(raw), quarantine)

@@ -19,8 +19,17 @@ from pyspark.sql import functions as F
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def write_years(df: DataFrame, path: str, partition: str = "Year") -> None:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds."""
+def write_years(df: DataFrame, path: str, partition: str = "Year", rebalance: bool = False) -> None:
+    """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds.
+
+    Each task writes one file per year it holds. Inputs arriving one year per
+    file give one file per task; for inputs that mix years in every task,
+    ``rebalance=True`` adds one shuffle by year in which adaptive execution
+    cuts large years into advisory-size pieces and merges small ones, so each
+    year gets a few well-sized files.
+    """
+    if rebalance:
+        df = df.hint("rebalance", partition)
     (
         df.write.partitionBy(partition)
         .mode("overwrite")
