@@ -180,7 +180,9 @@ def stream_dedup(
 
     Seen ids live in the streaming state store (kept across restarts in the
     checkpoint); with one file per batch and files arriving in year order
-    the kept line comes from the id's earliest export year.
+    the kept line comes from the id's earliest export year. The state grows
+    with the number of distinct ids, so sessions should use the RocksDB
+    state store provider (as :func:`wayfarer.session.local_session` does).
     """
     lines = read_export_stream(spark, landing, fmt)
     first = lines.dropDuplicates(["HistoricalReservationID"])
