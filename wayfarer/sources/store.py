@@ -82,8 +82,13 @@ def shared_dir(spark: SparkSession) -> str:
             "jobs keep their stores and checkpoints there"
         )
     folder = tempfile.mkdtemp(prefix="wayfarer-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
+    try:
+        spark.conf.set(CHECKPOINT_CONF, folder)
+    except Exception:
+        # Some sessions refuse runtime changes to core settings; the
+        # checkpoint folder registered above is found on the next call.
+        pass
     return folder
 
 
