@@ -48,15 +48,15 @@ def conform(df: DataFrame) -> DataFrame:
 def read_export_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the stacked export table (Parquet) in the standard layout.
 
-    When the stored columns have the standard types, the table is read with
-    the explicit schema (columns bound by name); otherwise each column is
-    cast. Missing columns fail either way.
+    Columns are bound by name: when the stored columns have the standard
+    types they are selected as they are, otherwise each is cast. Missing
+    columns fail either way.
     """
     stored = spark.read.parquet(path)
     check_layout(stored.columns)
     types = {f.name: f.dataType for f in stored.schema.fields}
     if all(types.get(f.name) == f.dataType for f in RAW_SCHEMA.fields):
-        return spread(spark.read.schema(RAW_SCHEMA).parquet(path))
+        return spread(stored.select(*[f.name for f in RAW_SCHEMA.fields]))
     return spread(conform(stored))
 
 
