@@ -143,3 +143,14 @@ def test_rebalanced_write_has_few_files_per_year(spark, sf001):
             files = [f for f in os.listdir(os.path.join(store, year_dir)) if f.endswith(".parquet")]
             assert 1 <= len(files) <= 2
     assert plain.count() == yearly.cleaned_for(spark, sf001).count()
+
+
+def test_all_reports_for_chosen_years_touch_only_those_years(spark, sf001):
+    root = tempfile.mkdtemp(prefix="reports-")
+    yearly.all_yearly_reports(spark, sf001, years=[2014], root=root)
+    first = read_years(spark, os.path.join(root, "nights_counts")).collect()
+    assert {r.Year for r in first} == {2014}
+    yearly.all_yearly_reports(spark, sf001, years=[2016], root=root)
+    second = read_years(spark, os.path.join(root, "nights_counts")).collect()
+    assert {r.Year for r in second} == {2014, 2016}
+    assert sorted(map(tuple, [r for r in second if r.Year == 2014])) == sorted(map(tuple, first))
