@@ -54,6 +54,8 @@ JOBS = {
     "stay_by_facility_type": analyses.stay_by_facility_type,
     "reservations_by_agency": analyses.reservations_by_agency,
     "facility_location_mismatch": analyses.facility_location_mismatch,
+    "paid_per_night_by_facility_type": analyses.paid_per_night_by_facility_type,
+    "party_size_by_distance_band": analyses.party_size_by_distance_band,
     "combine_yearly_exports": quality.combine_yearly_exports,
     "dedup_reservations": quality.dedup_reservations,
     "null_profile": quality.null_profile,

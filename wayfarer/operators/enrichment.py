@@ -97,3 +97,19 @@ def facility_location_mismatch(clean_df: DataFrame, facilities: DataFrame) -> Da
                             "_lat", "_lng")
     return d.select("FacilityID", "FacilityLatitude", "FacilityLongitude", "Reservations",
                     "MilesFromListed")
+
+
+def paid_per_night_by_type(clean_df: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Mean amount paid per night per Year and facility type, stays of one night or more.
+
+    Rows without an amount are left out; a facility without a match forms
+    the null type.
+    """
+    typed = with_facilities(clean_df, facilities).where(
+        (F.col(NIGHTS) >= 1) & F.col("TotalPaid").isNotNull()
+    )
+    per_night = F.col("TotalPaid").cast("double") / F.col(NIGHTS)
+    return typed.groupBy("Year", "FacilityTypeDescription").agg(
+        F.count(F.lit(1)).alias("Reservations"),
+        F.avg(per_night).alias("AvgPaidPerNight"),
+    )

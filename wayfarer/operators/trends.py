@@ -165,3 +165,24 @@ def top_origin_zips(clean_df: DataFrame, k: int = 5) -> DataFrame:
     )
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("FacilityID", "rank", "CustomerZIP", "Reservations")
+
+
+def party_size_by_distance_band(clean_df: DataFrame, width: float = BAND_MILES) -> DataFrame:
+    """Per Year and distance band of ``width`` miles: reservations, their share of
+    the year's located reservations, and the mean party size."""
+    b = F.floor(F.col(DISTANCE) / width).cast("int")
+    counts = (
+        clean_df.where(F.col(DISTANCE).isNotNull())
+        .groupBy("Year", b.alias("band"))
+        .agg(F.count(F.lit(1)).alias("Reservations"),
+             F.avg("NumberOfPeople").alias("AvgPartySize"))
+    )
+    # Over the aggregated bands of a year only (a few dozen rows).
+    year_total = F.sum("Reservations").over(Window.partitionBy("Year"))
+    return counts.select(
+        "Year", "band",
+        (F.col("band") * F.lit(width)).cast("double").alias("band_start"),
+        "Reservations",
+        (F.col("Reservations") / year_total).alias("share"),
+        "AvgPartySize",
+    )

@@ -214,3 +214,13 @@ def trip_leg_summary(spark: SparkSession, folder: str,
                      max_gap_days: int = trips.DEFAULT_MAX_GAP_DAYS) -> DataFrame:
     """Per Year: trip legs from home and from a previous stay, with mean distances."""
     return trips.trip_summary(trip_chaining(spark, folder, max_gap_days))
+
+
+def paid_per_night_by_facility_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean amount paid per night per Year and facility type."""
+    return enrichment.paid_per_night_by_type(_c(spark, folder), inputs.facilities(spark, folder))
+
+
+def party_size_by_distance_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Reservations, share and mean party size per Year and 500-mile distance band."""
+    return trends.party_size_by_distance_band(_c(spark, folder))
