@@ -66,3 +66,26 @@ def test_unions(spark):
     c = spark.createDataFrame([("c",)], "y string")
     rows = sorted(map(tuple, stack_results(a, c).collect()), key=lambda t: t[1])
     assert rows == [(1, "a"), (None, "c")]
+
+
+def test_dimension_csv_with_multiline_html(spark):
+    from wayfarer.sources.dimensions import facility_dimension, read_dimension_csv
+
+    folder = tempfile.mkdtemp(prefix="dims-")
+    path = os.path.join(folder, "facilities.csv")
+    # A made-up facility row whose description spans lines and holds quotes.
+    with open(path, "w", newline="", encoding="utf-8") as fh:
+        w = csv.writer(fh)
+        w.writerow(["FacilityID", "FacilityName", "FacilityDescription", "FacilityTypeDescription",
+                    "ParentOrgID", "FacilityLatitude", "FacilityLongitude", "StayLimit",
+                    "Reservable", "Enabled"])
+        w.writerow(["234567", " Cañon Camp ", '<p>Line one,\nline "two"</p>', "Campground",
+                    "128", "0", "0", "Maximum stay 14 nights", "true", "false"])
+    raw = read_dimension_csv(spark, path)
+    assert raw.count() == 1 and raw.first().FacilityDescription == '<p>Line one,\nline "two"</p>'
+    typed = raw.select(*[raw[c].cast(t).alias(c) for c, t in [
+        ("FacilityID", "bigint"), ("FacilityName", "string"), ("FacilityTypeDescription", "string"),
+        ("ParentOrgID", "bigint"), ("FacilityLatitude", "double"), ("FacilityLongitude", "double"),
+        ("StayLimit", "string"), ("Reservable", "boolean"), ("Enabled", "boolean")]])
+    r = facility_dimension(typed).first()
+    assert (r.FacilityName, r.StayLimitDays, r.FacilityLatitude) == ("Cañon Camp", 14, None)
