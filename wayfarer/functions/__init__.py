@@ -1,0 +1 @@
+"""Column rules: parsing export text, geodesic distance, the normal distribution."""

@@ -1,0 +1 @@
+"""DataFrame transformations: cleaning, reports, statistics, trends, profiling, dedup, trips."""

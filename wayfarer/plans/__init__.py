@@ -1,0 +1 @@
+"""Jobs over a data folder: yearly stored reports, analyses and data-quality checks."""

@@ -1,0 +1 @@
+"""Readers for exports and lookup tables, and Year-partitioned stores."""
