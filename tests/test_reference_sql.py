@@ -85,9 +85,10 @@ def test_every_statement_has_a_job():
 def test_job_matches_statement(spark, name, data):
     import os
 
-    from conftest import data_root
-
-    folder = os.path.join(data_root(), data)
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    folder = os.path.join(root, data)
     expected = duckdb_result(folder, reference_sql(name))
     got = JOBS[name](spark, folder)
     assert_same(got, expected, ordered=name in ORDERED)
