@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import line_dedup, mixing, quality_rules, simhash, url_rules
+from wayfarer.llm import classifier, decontamination, line_dedup, mixing, quality_rules, simhash, url_rules, warc
 from wayfarer.llm.columns import staged
 
 URL_RULES = (
@@ -58,3 +58,27 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, folder, "documents"), words_per_shingle=4, max_bits=4)
     return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is of good quality, for every document.
+
+    Labels of every fifth document (by a checksum of its id) are held out.
+    """
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    vectors, network = classifier.fit(docs, labels.where(~held))
+    return classifier.score(docs, vectors, network).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item whose text it has."""
+    return decontamination.find_items(
+        table(spark, folder, "documents"), table(spark, folder, "benchmark")).select("doc_id", "item_id", "containment")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to compressed WARC files and describe the records read back from them."""
+    return warc.archive(spark, table(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

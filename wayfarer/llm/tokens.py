@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
                 yield batch.slice(start, end - start)
 
 
-def word_lists(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
+def word_lists(texts: pa.Array, fold: Callable | None = pc.ascii_lower) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts in one array, and where each text's words begin (one more entry than texts).
 
-    Words are runs of characters other than ASCII white space; A-Z is
-    lower-cased unless ``lower`` is false. Null texts have no words.
+    Words are runs of characters other than ASCII white space. ``fold`` is
+    applied to the texts first: it lower-cases A-Z, or is another Arrow function
+    or None. Null texts have no words.
     """
     texts = pc.ascii_trim_whitespace(pc.fill_null(texts, ""))
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    lists = pc.ascii_split_whitespace(fold(texts) if fold else texts)
     flat, starts = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
     starts = starts - starts[0]
     if pc.min(pc.binary_length(flat)).as_py() == 0:  # an empty text is split into one empty word
