@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import classifier, decontamination, line_dedup, mixing, quality_rules, simhash, url_rules, warc
+from wayfarer.llm import classifier, decontamination, language_model, line_dedup, mixing, quality_rules, simhash, url_rules, warc
 from wayfarer.llm.columns import staged
 
 URL_RULES = (
@@ -82,3 +82,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to compressed WARC files and describe the records read back from them."""
     return warc.archive(spark, table(spark, folder, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a language model and by word counts.
+
+    Every seventh document (by a checksum of its id) is held out of the training.
+    """
+    docs = table(spark, folder, "documents")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return language_model.score(docs, docs.where(~held)).select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
