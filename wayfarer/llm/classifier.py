@@ -28,12 +28,29 @@ REPEAT = 2 * ROWS
 MAX_LABELLED = 20_000
 
 
+# Signs of a spelling by byte: a for small letters and all beyond ASCII, A for capitals, 0 for digits, else the byte.
+SIGNS = np.arange(256, dtype=np.uint64)
+SIGNS[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = ord("a")
+SIGNS[ord("A"):ord("Z") + 1] = ord("A")
+SIGNS[ord("0"):ord("9") + 1] = ord("0")
+
+
 def _spellings(distinct: pa.Array) -> np.ndarray:
-    """A row number in ``ROWS`` to ``2 * ROWS`` for the sign pattern of each distinct word."""
-    shape = distinct
-    for pattern, sign in (("[^\\x00-\\x7F]", "a"), ("[a-z]+", "a"), ("[A-Z]{2,}", "AA"), ("[0-9]+", "0"), ("a+", "a")):
-        shape = pc.replace_substring_regex(shape, pattern, sign)
-    return (tokens.word_hashes(shape) % np.uint64(ROWS)).astype(np.int64) + ROWS
+    """A row number in ``ROWS`` to ``2 * ROWS`` for the spelling of each distinct word.
+
+    A spelling is the word's signs, with up to two capitals in a row and one of any other sign.
+    """
+    data, starts = tokens.letters(distinct)
+    signs = SIGNS[data]
+    begins = np.zeros(len(signs), bool)
+    begins[starts] = True
+    same = np.concatenate([[False], signs[1:] == signs[:-1]]) & ~begins
+    kept = ~same | (same & (signs == ord("A")) & ~np.concatenate([[False], same[:-1]]))
+    place = np.cumsum(kept)
+    place -= np.repeat(place[starts], np.diff(np.append(starts, len(signs))))
+    first = np.flatnonzero(kept)
+    own = np.searchsorted(first, starts)
+    return (tokens.hashed_letters(signs[first], own, place[first]) % np.uint64(ROWS)).astype(np.int64) + ROWS
 
 
 def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +59,7 @@ def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes, distinct = tokens.coded(words)
     if not len(codes):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), starts
-    word = (tokens.word_hashes(distinct) % np.uint64(ROWS)).astype(np.int64)[codes]
+    word = (tokens.distinct_hashes(distinct) % np.uint64(ROWS)).astype(np.int64)[codes]
     spelling = _spellings(distinct)[codes]
     again = np.concatenate([[False], codes[1:] == codes[:-1]])
     again[starts[:-1][starts[:-1] < len(codes)]] = False

@@ -64,26 +64,37 @@ class ItemBlock:
         """Pairs (text, item) in which a window of the text and the item agree in a MinHash."""
         pairs = [np.zeros((0, 2), np.int64)]
         lengths = np.diff(first)
-        for level, (values, members) in self.classes.items():
-            # Steps of the class's size; a window is a step and the next one.
-            step = 1 << level
-            n_steps = -(-lengths // step)
-            text = np.repeat(np.arange(len(lengths)), n_steps)
-            before = np.concatenate([[0], np.cumsum(n_steps)])
-            edges = np.repeat(first[:-1], n_steps) + (np.arange(before[-1]) - before[text]) * step
-            if not len(edges):
-                continue
-            last = np.append(text[1:] != text[:-1], True)
-            for k, seed in enumerate(_seeds()):
-                low = np.minimum.reduceat(shingles * seed, edges)
+        if not self.classes or not lengths.any():
+            return pairs[0][:, 0], pairs[0][:, 1]
+
+        def steps(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """The text and the number in it of every step of a size, and where each text's steps begin."""
+            count = -(-lengths // size)
+            before = np.concatenate([[0], np.cumsum(count)])
+            text = np.repeat(np.arange(len(lengths)), count)
+            return text, np.arange(before[-1]) - before[text], before
+
+        finest = min(self.classes)
+        fine_text, fine_at, fine_before = steps(1 << finest)
+        fine = first[fine_text] + (fine_at << finest)
+        levels = []
+        for level in self.classes:
+            text, at, _ = steps(1 << level)
+            levels.append((level, text, fine_before[text] + (at << (level - finest)), np.append(text[1:] != text[:-1], True)))
+        for k, seed in enumerate(_seeds()):
+            low_fine = np.minimum.reduceat(shingles * seed, fine)
+            for level, text, edges, last in levels:
+                # A window is a step of the class's size and the next one.
+                low = np.minimum.reduceat(low_fine, edges)
                 window = np.where(last, low, np.minimum(low, np.append(low[1:], EMPTY)))
-                left = np.searchsorted(values[k], window, "left")
-                hit = np.flatnonzero(values[k][np.minimum(left, len(values[k]) - 1)] == window)
+                values, members = self.classes[level][0][k], self.classes[level][1][k]
+                left = np.searchsorted(values, window, "left")
+                hit = np.flatnonzero(values[np.minimum(left, len(values) - 1)] == window)
                 if not len(hit):
                     continue
-                count = np.searchsorted(values[k], window[hit], "right") - left[hit]
+                count = np.searchsorted(values, window[hit], "right") - left[hit]
                 at = np.repeat(left[hit] - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-                pairs.append(np.unique(np.stack([np.repeat(text[hit], count), members[k][at]], axis=1), axis=0))
+                pairs.append(np.unique(np.stack([np.repeat(text[hit], count), members[at]], axis=1), axis=0))
         found = np.unique(np.concatenate(pairs), axis=0)
         return found[:, 0], found[:, 1]
 

@@ -26,7 +26,7 @@ from wayfarer.llm import tokens
 from wayfarer.llm.columns import staged
 
 # Words the network tells apart, size of its vectors, words of context.
-CLASSES, WIDTH, CONTEXT = 320, 16, 5
+CLASSES, WIDTH, CONTEXT = 254, 16, 5
 # Words whose counts travel to every task; counts of the others are joined.
 COMMON_WORDS = 200_000
 # Every so many positions of each training document one is learned from.
@@ -90,11 +90,13 @@ def _encoded(texts: pa.Array, counts: Counts) -> tuple[np.ndarray, np.ndarray, n
     return np.insert(classes, starts[1:], counts.other + 1), starts + np.arange(len(starts)), place, words, starts
 
 
-def _contexts(classes: np.ndarray, starts: np.ndarray, at: np.ndarray, start_class: int) -> np.ndarray:
-    """Classes of the ``CONTEXT`` tokens before each position; ``start_class`` before the text."""
-    begin = starts[np.searchsorted(starts, at, "right") - 1]
-    back = at[:, None] - np.arange(1, CONTEXT + 1)
-    return np.where(back >= begin[:, None], classes[np.maximum(back, 0)], start_class)
+def _contexts(classes: np.ndarray, starts: np.ndarray, start_class: int) -> np.ndarray:
+    """For each of the ``CONTEXT`` tokens before a position its class (a row each); ``start_class`` before the text."""
+    place = np.arange(len(classes), dtype=np.int32) - np.repeat(starts[:-1], np.diff(starts)).astype(np.int32)
+    out = np.full((CONTEXT, len(classes)), start_class, np.int16)
+    for back in range(1, CONTEXT + 1):
+        np.copyto(out[back - 1, back:], classes[:-back].astype(np.int16), where=place[back:] >= back)
+    return out
 
 
 class Network:
@@ -119,50 +121,54 @@ class Network:
 
     def hidden(self, contexts: np.ndarray) -> np.ndarray:
         vectors, weights, _, _ = self.parts
-        return np.einsum("bcd,cd->bd", vectors[contexts], weights)
+        return sum(np.take(vectors * weight, row, axis=0) for weight, row in zip(weights, contexts))
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray, random: np.random.Generator, sums: list, rate: float = 0.1) -> None:
         """One step: tell the true next classes from ``NOISE`` classes drawn by their frequency (Adagrad)."""
         vectors, weights, classes, bias = self.parts
         drawn = random.choice(len(bias), NOISE, p=self.noise)
-        near = vectors[contexts]
-        hidden = np.einsum("bcd,cd->bd", near, weights)
+        hidden = self.hidden(contexts)
         odds = np.log(NOISE * self.noise).astype(np.float32)
         squash = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
         true = squash((hidden * classes[targets]).sum(axis=1) + bias[targets] - odds[targets]) - 1
         false = squash(hidden @ classes[drawn].T + bias[drawn] - odds[drawn])
-        # Which class each row (and each draw) adds to, so that sums are matrix products.
-        chosen = np.zeros((len(targets), len(bias)), np.float32)
-        chosen[np.arange(len(targets)), targets] = true
-        picked = np.zeros((NOISE, len(bias)), np.float32)
-        picked[np.arange(NOISE), drawn] = 1
-        pull = chosen + false @ picked
-        back = pull @ classes
-        slopes = [np.zeros_like(vectors), np.einsum("bcd,bd->cd", near, back), pull.T @ hidden, pull.sum(axis=0)]
-        for c in range(CONTEXT):
-            seen = np.zeros((len(targets), len(vectors)), np.float32)
-            seen[np.arange(len(targets)), contexts[:, c]] = 1
-            slopes[0] += seen.T @ (back * weights[c])
+        back = true[:, None] * classes[targets] + false @ classes[drawn]
+        slopes = [np.zeros_like(vectors), np.zeros_like(weights),
+                  _summed(targets, true[:, None] * hidden, len(bias)) + _summed(drawn, false.T @ hidden, len(bias)),
+                  (np.bincount(targets, true, len(bias)) + np.bincount(drawn, false.sum(axis=0), len(bias))).astype(np.float32)]
+        for c, row in enumerate(contexts):
+            slopes[0] += _summed(row, back * weights[c], len(vectors))
+            slopes[1][c] = (back * vectors[row]).sum(axis=0)
         for part, slope, total in zip(self.parts, slopes, sums):
             slope /= len(targets)
             total += slope * slope
             part -= rate * slope / (np.sqrt(total) + 1e-4)
 
-    def log10(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def log10(self, contexts: np.ndarray, targets: np.ndarray, batch: int = 1024) -> np.ndarray:
         """Normalised log10 probability of each target class after its context."""
         _, _, classes, bias = self.parts
+        turned, ones = np.ascontiguousarray(np.vstack([classes.T, bias])), np.ones(len(bias), np.float32)
         out = np.empty(len(targets))
-        for i in range(0, len(targets), 4096):
-            scores = self.hidden(contexts[i:i + 4096]) @ classes.T
-            scores += bias
-            own = scores[np.arange(len(scores)), targets[i:i + 4096]].copy()
-            top = scores.max()
-            scores -= top
-            np.exp(scores, out=scores)
-            out[i:i + 4096] = own - top - np.log(np.maximum(scores.sum(axis=1), 1e-37))
+        scores = np.empty((batch, len(bias)), np.float32)
+        for i in range(0, len(targets), batch):
+            hidden = self.hidden(contexts[:, i:i + batch])
+            n = len(hidden)
+            np.matmul(np.hstack([hidden, np.ones((n, 1), np.float32)]), turned, out=scores[:n])
+            own = scores[np.arange(n), targets[i:i + n]].astype(np.float64)
+            top = max(0.0, float(scores[:n].max()) - 60) if np.abs(hidden).max() > 60 else 0.0  # keeps exp() finite
+            if top:
+                scores[:n] -= top
+            np.exp(scores[:n], out=scores[:n])
+            out[i:i + n] = own - top - np.log(np.maximum(scores[:n] @ ones, 1e-37))
         return out / np.log(10)
 
 
+def _summed(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the ``values`` that belong to each of ``n`` rows."""
+    at = rows[:, None].astype(np.int64) * values.shape[1] + np.arange(values.shape[1])
+    return np.bincount(at.ravel(), values.ravel(), n * values.shape[1]).reshape(n, -1).astype(np.float32)
+
+
 def train(docs: DataFrame, counts: Counts) -> Network:
     """Train on every document of ``docs``, in parallel, and average."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,9 +179,10 @@ def train(docs: DataFrame, counts: Counts) -> Network:
             # One position of each stretch of STRIDE tokens, in random order.
             at = np.arange(0, len(classes), STRIDE)
             at = random.permutation(np.minimum(at + random.integers(0, STRIDE, len(at)), len(classes) - 1))
+            contexts = _contexts(classes, starts, counts.n_classes)
             for part in np.array_split(at, max(1, len(at) // BATCH)):
                 if len(part):
-                    net.learn(_contexts(classes, starts, part, counts.n_classes), classes[part], random, sums)
+                    net.learn(contexts[:, part], classes[part], random, sums)
                     seen += len(part)
         values = net.flat().astype(np.float64)
         if seen:
@@ -208,11 +215,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             classes, starts, place, words, first = _encoded(batch.column("text"), counts)
             n = batch.num_rows
             text = np.repeat(np.arange(n), np.diff(first))
-            logs = np.empty(len(classes))
-            for i in range(0, len(classes), 1 << 16):
-                at = np.arange(i, min(i + (1 << 16), len(classes)))
-                logs[i:i + len(at)] = net.log10(_contexts(classes, starts, at, counts.n_classes), classes[at])
-            total = np.add.reduceat(logs, starts[:-1])
+            total = np.add.reduceat(net.log10(_contexts(classes, starts, counts.n_classes), classes), starts[:-1])
             common = place >= 0
             known = np.log10(counts.counts[place[common]] + 1)
             other = place[common] >= counts.other

@@ -7,9 +7,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -47,13 +46,6 @@ def coded(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return made.indices.to_numpy(zero_copy_only=False), made.dictionary
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """XXH64 of every word, computed once for each distinct one."""
-    codes, distinct = coded(words)
-    hashed = np.fromiter(map(xxhash.xxh64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))
-    return hashed[codes] if len(distinct) else np.zeros(0, np.uint64)
-
-
 def scrambled(x: np.ndarray) -> np.ndarray:
     """A bijective mix of unsigned 64-bit values, so that all bits depend on all bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -61,6 +53,32 @@ def scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def letters(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all (non-empty) words in one array, and where each word begins."""
+    offsets = np.frombuffer(distinct.buffers()[1], np.int32)[distinct.offset:distinct.offset + len(distinct) + 1]
+    data = np.frombuffer(distinct.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    return data, (offsets[:-1] - offsets[0]).astype(np.int64)
+
+
+def hashed_letters(signs: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """64-bit hash of each word from its signs and their places in it."""
+    mixed = scrambled((signs.astype(np.uint64) | places.astype(np.uint64) << np.uint64(8)) + np.uint64(1))
+    return scrambled(np.add.reduceat(mixed, starts))
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """64-bit hash of every word, computed once for each distinct one."""
+    codes, distinct = coded(words)
+    if not len(codes):
+        return np.zeros(0, np.uint64)
+    return distinct_hashes(distinct)[codes]
+
+
+def distinct_hashes(distinct: pa.Array) -> np.ndarray:
+    data, starts = letters(distinct)
+    return hashed_letters(data, starts, np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data)))))
+
+
 def shingles(hashes: np.ndarray, starts: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, and where each text's runs begin.
 
