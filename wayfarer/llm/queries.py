@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import classifier, decontamination, language_model, line_dedup, mixing, quality_rules, simhash, url_rules, warc
+from wayfarer.llm import classifier, decontamination, language_model, line_dedup, mixing, passages, quality_rules, simhash, url_rules, warc
 from wayfarer.llm.columns import staged
 
 URL_RULES = (
@@ -93,3 +93,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return language_model.score(docs, docs.where(~held)).select(
         "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has in nearly the same words."""
+    return passages.repeated_passages(table(spark, folder, "documents")).select(
+        "doc_id", "first_word", "n_words", "other_id", "other_first_word", "other_n_words", "similarity")
