@@ -226,8 +226,8 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
                 pa.array(np.concatenate([[0], np.cumsum(rare_n)]), pa.int32()), words.filter(pa.array(rare)))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(np.diff(first) + 1), pa.array(np.bincount(text[common], minlength=n)),
-                pa.array(total), pa.array(np.bincount(text[common], known, n)),
-                pa.array(np.bincount(text[common][other], known[other], n)),
+                pa.array(total), pa.array(np.bincount(text[common], known, n).astype(np.float64)),
+                pa.array(np.bincount(text[common][other], known[other], n).astype(np.float64)),
                 pa.array(np.bincount(text[place >= counts.other], minlength=n) + rare_n), rare_words,
             ], ["doc_id", "n_tokens", "n_known", "net", "known", "other", "n_other", "rare"])
 

@@ -34,8 +34,9 @@ def apportion(parties: DataFrame, group: list[str], seats: str = "seats") -> Dat
     bounds = shares.select(
         "*", quota(F.col(seats) - F.col("_parties") / 2.0 - 1).alias("_sure"),
         quota(F.col(seats) + F.col("_parties") / 2.0 + 1).alias("_most"))
+    bounds = bounds.withColumn("_left", F.col(seats) - F.sum("_sure").over(whole))
     open_seats = bounds.select(
-        *group, "party", "weight", (F.col(seats) - F.sum("_sure").over(whole)).alias("_left"),
+        *group, "party", "weight", "_left",
         F.explode(F.when(F.col("_most") > F.col("_sure"), F.sequence("_sure", F.col("_most") - 1))).alias("_k"))
     order = Window.partitionBy(*(group or [F.lit(0)])).orderBy(F.desc(F.col("weight") / (2 * F.col("_k") + 1)), "party", "_k")
     extra = open_seats.select("*", F.row_number().over(order).alias("_rank")).where("_rank <= _left").groupBy(

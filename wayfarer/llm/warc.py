@@ -28,7 +28,7 @@ from wayfarer.sources.store import run_folder
 DICTIONARY_MAGIC = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
 # What a task holds back to train on, and where it begins a new file.
-TRAINING_BYTES, TRAINING_RECORDS, FILE_BYTES = 6 << 20, 2_000, 256 << 20
+TRAINING_BYTES, TRAINING_RECORDS, FILE_BYTES = 2 << 20, 1_000, 256 << 20
 MIN_REVISIT_BYTES = 1000
 RECORD_FIELDS = (
     "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, file string, offset long")
@@ -121,7 +121,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             if size >= TRAINING_BYTES or len(waiting) >= TRAINING_RECORDS:
                 break
         trained = _dictionary(waiting) if waiting else b""
-        packer = zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(trained) if trained else None)
+        packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(trained) if trained else None)
 
         def pending() -> Iterator[bytes]:
             while waiting:
