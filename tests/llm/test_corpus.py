@@ -227,9 +227,9 @@ def test_classifier_on_held_out_rows(spark, docs):
 def test_language_model(spark, docs, empty):
     r = random.Random(4)
     pairs = [("red", "apple"), ("blue", "sky"), ("green", "tree"), ("old", "house")]
-    made = spark.createDataFrame([(i, " ".join(" ".join(r.choice(pairs)) for _ in range(150))) for i in range(200)], "doc_id long, text string")
+    made = spark.createDataFrame([(i, " ".join(" ".join(r.choice(pairs)) for _ in range(300))) for i in range(200)], "doc_id long, text string").coalesce(1)
     got = language_model.score(made, made.where("doc_id < 150")).where("doc_id >= 150").agg(F.sum("score"), F.sum("base_score")).first()
-    assert got[0] > 0.8 * got[1]  # it knows which word follows which
+    assert got[0] > 0.9 * got[1]  # it knows which word follows which
     scored = {row["doc_id"]: row for row in language_model.score(docs, made).collect()}
     assert scored[15]["n_tokens"] == 1 and scored[17]["n_known"] == 1
     assert language_model.score(docs, empty).where("n_known > 0").count() == 0

@@ -31,7 +31,7 @@ CLASSES, WIDTH, CONTEXT = 254, 16, 5
 COMMON_WORDS = 200_000
 # Every so many positions of each training document one is learned from.
 STRIDE = 8
-BATCH, NOISE = 1024, 64
+BATCH, NOISE = 256, 64
 
 
 @dataclass
