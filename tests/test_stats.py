@@ -132,3 +132,14 @@ def test_equipment_mix_shares_sum_to_100(spark):
     assert r.Tent == pytest.approx(50.0) and r.Watercraft == 0.0
     empty = spark.createDataFrame([tuple([2011] + [None] * len(EQUIPMENT))], f"Year int, {cols}")
     assert trends.equipment_mix(empty).first().RV is None
+
+
+def test_year_without_distances_keeps_its_row(spark):
+    from wayfarer.operators.stats import correlation, linear_fit
+
+    rows = [(2015, None, 2), (2015, None, 3), (2016, 100.0, 1), (2016, 300.0, 3), (2016, None, 9)]
+    df = spark.createDataFrame(rows, "Year int, DistanceTraveled double, LengthOfStay int")
+    assert {r.Year: (r.n, r.correlation) for r in correlation(df).collect()} == {
+        2015: (0, None), 2016: (2, 1.0), None: (2, 1.0)}
+    fit = {r.Year: (r.n, r.slope, r.intercept) for r in linear_fit(df).collect()}
+    assert fit == {2015: (0, None, None), 2016: (2, 100.0, 0.0)}

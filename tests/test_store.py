@@ -154,3 +154,16 @@ def test_all_reports_for_chosen_years_touch_only_those_years(spark, sf001):
     second = read_years(spark, os.path.join(root, "nights_counts")).collect()
     assert {r.Year for r in second} == {2014, 2016}
     assert sorted(map(tuple, [r for r in second if r.Year == 2014])) == sorted(map(tuple, first))
+
+
+def test_covered_years_without_rows_are_emptied(spark, tmp_path):
+    from wayfarer.sources.store import read_years, write_years
+
+    path = str(tmp_path / "store")
+    rows = spark.createDataFrame([(2015, "a"), (2016, "b"), (2017, "c")], "Year int, v string")
+    write_years(rows, path, years=[2015, 2016, 2017])
+    write_years(rows.where("Year = 2016"), path, years=[2015, 2016])
+    assert sorted(r.v for r in read_years(spark, path).collect()) == ["b", "c"]
+    empty = str(tmp_path / "empty")
+    write_years(rows.where("false"), empty, years=[2015])
+    assert read_years(spark, empty).columns == ["Year", "v"] and read_years(spark, empty).count() == 0

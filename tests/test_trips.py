@@ -1,72 +1,57 @@
-"""Trip legs against a brute-force walk over each customer's stays."""
+"""Trip legs against a plain walk over each customer's stays."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
 from wayfarer.functions.geodesic import vincenty_miles_py
-from wayfarer.operators.trips import trip_legs
+from wayfarer.operators.trips import trip_legs, trip_summary
 
-SCHEMA = ("OrderNumber string, Year int, FacilityID int, StartDate date, EndDate date, "
-          "FacilityLatitude double, FacilityLongitude double, CustomerLatitude double, "
-          "CustomerLongitude double, DistanceTraveled double")
+SCHEMA = ("HistoricalReservationID long, Year int, FacilityID int, StartDate date, EndDate date, "
+          "FacilityLatitude double, FacilityLongitude double, CustomerZIP string, DistanceTraveled double")
+CUSTOMERS = "HistoricalReservationID long, CustomerID long"
 
 
 def test_legs(spark):
-    # Orders, dates and places are made up for the test.
+    # Reservations, dates and places are made up for the test.
     d = dt.date
-    rows = [
-        ("0000000001-1", 2014, 1, d(2014, 6, 1), d(2014, 6, 3), 44.0, -110.0, 40.0, -105.0, 1.0),
-        ("0000000001-2", 2014, 2, d(2014, 6, 5), d(2014, 6, 7), 44.5, -111.0, 40.0, -105.0, 2.0),
-        ("0000000001-3", 2014, 3, d(2014, 7, 20), d(2014, 7, 21), 45.0, -112.0, 40.0, -105.0, 3.0),
-        ("0000000002-1", 2015, 1, d(2015, 6, 1), d(2015, 6, 2), 44.0, -110.0, None, None, None),
-        ("0000000002-2", 2015, 2, d(2015, 6, 2), d(2015, 6, 4), 44.5, -111.0, None, None, None),
+    lines = [
+        (1, 2014, 1, d(2014, 6, 1), d(2014, 6, 3), 44.0, -110.0, "80301", 1.0),
+        (2, 2014, 2, d(2014, 6, 4), d(2014, 6, 7), 44.5, -111.0, "80301", 2.0),
+        (3, 2014, 3, d(2014, 7, 20), d(2014, 7, 21), 45.0, -112.0, "80301", 3.0),
+        (4, 2014, 3, d(2014, 7, 20), d(2014, 7, 25), 45.0, -112.0, "80301", None),
+        (5, 2014, 3, d(2014, 7, 21), d(2014, 7, 22), 45.0, -112.0, "80301", 5.0),
     ]
-    out = {(r.CustomerKey, r.leg): r for r in trip_legs(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert [out[("0000000001", i)].origin for i in (1, 2, 3)] == ["home", "previous_stay", "home"]
-    assert out[("0000000001", 1)].LegDistance == pytest.approx(vincenty_miles_py(40.0, -105.0, 44.0, -110.0))
-    assert out[("0000000001", 2)].LegDistance == pytest.approx(vincenty_miles_py(44.0, -110.0, 44.5, -111.0))
-    assert out[("0000000002", 1)].LegDistance is None
-    assert out[("0000000002", 2)].origin == "previous_stay"
-    assert out[("0000000002", 2)].LegDistance == pytest.approx(vincenty_miles_py(44.0, -110.0, 44.5, -111.0))
-
-
-def test_two_level_order_matches_one_window(spark):
-    import random
-
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
+    customers = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (4, 7), (5, None)], CUSTOMERS)
+    once = trip_legs(spark.createDataFrame(lines, SCHEMA), customers)
+    out = {r[0]: r for r in once.collect()}
+    miles = vincenty_miles_py(44.0, -110.0, 44.5, -111.0)
+    assert [(out[i].GapDays, out[i].Chained) for i in range(1, 6)] == [
+        (None, False), (1, True), (43, False), (-1, True), (None, False)]
+    assert out[2].MilesFromPrevious == out[2].LegMiles == pytest.approx(miles)
+    assert out[1].LegMiles == 1.0 and out[3].LegMiles == 3.0 and out[4].LegMiles == 0.0
+    # Repeated lines, and one re-exported in the next year's file, change no leg.
+    again = lines + lines[:2] + [(9, *lines[0][1:])]
+    more = trip_legs(spark.createDataFrame(again, SCHEMA), customers).where("HistoricalReservationID < 9")
+    assert sorted(map(str, more.collect())) == sorted(map(str, out.values()))
+    assert sum(r.Legs for r in trip_summary(once).collect()) == 5
+
+
+def test_two_steps_order_like_one_walk(spark):
     rnd = random.Random(11)
-    d0 = dt.date(2014, 1, 1)
-    rows = []
+    lines, owner = [], {}
     for i in range(400):
-        key = rnd.choice(["0000000001", "0000000002", "0000000003"])  # a few hot customers
-        start = d0 + dt.timedelta(days=rnd.randint(0, 60))
-        rows.append((f"{key}-{i}", 2014, rnd.randint(1, 5), start,
-                     start + dt.timedelta(days=rnd.randint(0, 4)), 40 + rnd.random(),
-                     -110 - rnd.random(), 39.0, -105.0, 1.0))
-    df = spark.createDataFrame(rows, SCHEMA)
-    legs = trip_legs(df, max_gap_days=2)
-    order = ["StartDate", "EndDate", "FacilityID", "FacilityLatitude", "FacilityLongitude"]
-    w = Window.partitionBy("k").orderBy(*order)
-    ref = df.withColumn("k", F.regexp_extract("OrderNumber", r"^([^-]+)", 1)).select(
-        "k", "FacilityID", "StartDate", "EndDate", "FacilityLatitude",
-        F.row_number().over(w).alias("leg"),
-        F.datediff("StartDate", F.lag("EndDate").over(w)).alias("gap"))
-    want = {(r.k, r.leg): (r.gap is not None and 0 <= r.gap <= 2) for r in ref.collect()}
-    got = {(r.CustomerKey, r.leg): r.origin == "previous_stay" for r in legs.collect()}
-    assert got == want
-
-
-def test_null_customer_key_keeps_rows(spark):
-    from pyspark.sql import functions as F
-
-    d = dt.date
-    rows = [("x-1", 2014, 1, d(2014, 6, 1), d(2014, 6, 2), 44.0, -110.0, 40.0, -105.0, 1.0),
-            ("x-2", 2014, 2, d(2014, 6, 3), d(2014, 6, 4), 44.5, -111.0, 40.0, -105.0, 2.0)]
-    legs = trip_legs(spark.createDataFrame(rows, SCHEMA), customer=F.lit(None).cast("string"))
-    got = sorted((r.leg, r.origin) for r in legs.collect())
-    assert got == [(1, "home"), (2, "previous_stay")]
+        start = dt.date(2014, 1, 1) + dt.timedelta(days=rnd.randint(0, 60))
+        owner[i] = rnd.choice([1, 2, 3, None])
+        lines.append((i, 2014, rnd.randint(1, 5), start, start + dt.timedelta(days=rnd.randint(0, 4)),
+                      40 + rnd.random(), -110 - rnd.random(), "80301", 1.0))
+    want, last = {}, {}
+    for r in sorted(lines, key=lambda r: (r[3], r[4], r[0])):
+        end = last.get(owner[r[0]]) if owner[r[0]] else None
+        want[r[0]] = (r[3] - end).days if end else None
+        last[owner[r[0]]] = r[4]
+    got = trip_legs(spark.createDataFrame(lines, SCHEMA), spark.createDataFrame(list(owner.items()), CUSTOMERS))
+    assert {r[0]: r.GapDays for r in got.collect()} == want

@@ -83,11 +83,12 @@ def facility_location_mismatch(clean_df: DataFrame, facilities: DataFrame) -> Da
     pts = clean_df.groupBy("FacilityID", "FacilityLatitude", "FacilityLongitude").agg(
         F.count(F.lit(1)).alias("Reservations")
     )
-    # The listed location as stored; a missing coordinate gives a null distance.
+    # A listed location of exactly (0, 0) is unknown, like a missing one.
+    known = (F.col("FacilityLatitude") != 0) | (F.col("FacilityLongitude") != 0)
     dim = facilities.select(
         F.col("FacilityID").cast("bigint").alias("_fid"),
-        F.col("FacilityLatitude").alias("_lat"),
-        F.col("FacilityLongitude").alias("_lng"),
+        F.when(known, F.col("FacilityLatitude")).alias("_lat"),
+        F.when(known, F.col("FacilityLongitude")).alias("_lng"),
     )
     one = broadcast_if_small(
         dim.groupBy("_fid").agg(F.first("_lat").alias("_lat"), F.first("_lng").alias("_lng"))

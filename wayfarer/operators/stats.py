@@ -123,12 +123,11 @@ def welch_test(clean_df: DataFrame) -> DataFrame:
 def correlation(clean_df: DataFrame) -> DataFrame:
     """Pearson correlation of distance and stay length per Year and over all years.
 
-    Rows without a distance are left out. Null when fewer than two rows or
-    either variable is constant. The all-years row has a null Year.
+    Only rows with a distance count; a year without any has ``n`` 0. Null when
+    fewer than two rows count or either variable is constant. The all-years row
+    has a null Year.
     """
-    d = clean_df.where(F.col(DISTANCE).isNotNull()).select(
-        "Year", F.col(DISTANCE).alias("x"), F.col(NIGHTS).cast("double").alias("y")
-    )
+    d = clean_df.select("Year", F.col(DISTANCE).alias("x"), _measured_nights().alias("y"))
     # One pass: a rollup yields the per-year groups and the grand total together.
     both = d.rollup("Year").agg(*_moments(), F.grouping_id().alias("_total"))
     return both.select(
@@ -137,9 +136,14 @@ def correlation(clean_df: DataFrame) -> DataFrame:
     )
 
 
+def _measured_nights() -> Column:
+    """Stay length of rows with a distance, so that both variables cover the same rows."""
+    return F.when(F.col(DISTANCE).isNotNull(), F.col(NIGHTS).cast("double"))
+
+
 def _moments() -> list[Column]:
     return [
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.col("x") + F.col("y")).alias("n"),
         F.avg("x").alias("mx"),
         F.avg("y").alias("my"),
         F.var_pop("x").alias("vx"),
@@ -155,10 +159,11 @@ def _corr_expr() -> Column:
 
 
 def linear_fit(clean_df: DataFrame) -> DataFrame:
-    """Least-squares line DistanceTraveled = intercept + slope * LengthOfStay, per Year."""
-    d = clean_df.where(F.col(DISTANCE).isNotNull()).select(
-        "Year", F.col(NIGHTS).cast("double").alias("x"), F.col(DISTANCE).alias("y")
-    )
+    """Least-squares line DistanceTraveled = intercept + slope * LengthOfStay, per Year.
+
+    Only rows with a distance count; a year without any has ``n`` 0 and nulls.
+    """
+    d = clean_df.select("Year", _measured_nights().alias("x"), F.col(DISTANCE).alias("y"))
     m = d.groupBy("Year").agg(*_moments())
     ok = (F.col("n") >= 2) & (F.col("vx") > 0)
     slope = F.when(ok, F.col("cxy") / F.col("vx"))

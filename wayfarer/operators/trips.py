@@ -1,111 +1,77 @@
 """Trip chaining: how far customers travel from their previous stay rather than from home.
 
-Reservations of one customer are ordered by start date. A stay that starts
-within ``max_gap_days`` after the previous stay ended is a leg of a road
-trip: its distance is measured from the previous facility. Any other stay
-starts from home (the customer ZIP centroid), like DistanceTraveled.
-
-The exports carry no customer id, so the customer key is a parameter.
+A stay is one reservation, however many export lines repeat it. The stays of a
+customer are ordered by start date; one that starts at most ``max_gap_days``
+after the stay before it ended continues that trip, so its leg is measured
+from the previous facility. Any other leg starts at home.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geodesic import with_geodesic_miles
 
+ID = "HistoricalReservationID"
 # A stay starting at most this many days after the previous one ended continues the trip.
-DEFAULT_MAX_GAP_DAYS = 3
-
+DEFAULT_MAX_GAP_DAYS = 1
+# The line that stands for a reservation is the one with the largest of these, in this order.
+STAY_COLUMNS = ["Year", "StartDate", "EndDate", "FacilityID", "FacilityLatitude",
+                "FacilityLongitude", "CustomerZIP", "DistanceTraveled"]
 
-def order_customer() -> Column:
-    """Customer key from the order number: the part before the reservation suffix.
 
-    All reservations booked in one order (``0000000000-1``, ``-2``, ...)
-    belong to one booking customer.
-    """
-    return F.regexp_extract(F.col("OrderNumber"), r"^([^-]+)", 1)
+def stays(clean_df: DataFrame) -> DataFrame:
+    """One row per reservation id of the cleaned lines."""
+    last = clean_df.groupBy(ID).agg(F.max(F.struct(*STAY_COLUMNS)).alias("_last"))
+    return last.select(ID, "_last.*")
 
 
-def trip_legs(
-    clean_df: DataFrame,
-    customer: Column | None = None,
-    max_gap_days: int = DEFAULT_MAX_GAP_DAYS,
-) -> DataFrame:
-    """One row per cleaned reservation with the distance of its trip leg.
+def trip_legs(clean_df: DataFrame, customers: DataFrame,
+              max_gap_days: int = DEFAULT_MAX_GAP_DAYS) -> DataFrame:
+    """One row per stay with the distance from the customer's previous stay and of its leg.
 
-    Columns: CustomerKey, leg (1 for the customer's first stay), Year,
-    FacilityID, StartDate, EndDate, origin ('home' or 'previous_stay'),
-    LegDistance (miles from the origin) and DistanceTraveled (from home).
+    ``clean_df`` carries ``HistoricalReservationID`` beside the cleaned
+    columns; ``customers`` maps it to ``CustomerID``. Stays without a customer
+    have no previous one.
 
-    Stays are ordered per customer by start date (then end date, facility
-    and its location). The ordering runs in two levels so a customer with a
-    huge number of stays never lands in one task: a window per customer and
-    start day orders each day's stays, and a second window over one summary
-    row per customer and day (its last stay and its number of stays) hands
-    each day the stay before it. A customer holding a third of all rows is
-    spread over as many tasks as it has distinct start days.
+    The order is found in two steps, so that a customer with a huge number of
+    stays is spread over start days: a window per customer and day, and one per
+    customer over a single row for each day.
     """
-    key = order_customer() if customer is None else customer
-    base = clean_df.select(
-        key.alias("CustomerKey"), "Year", "FacilityID", "StartDate", "EndDate",
-        "FacilityLatitude", "FacilityLongitude", "CustomerLatitude", "CustomerLongitude",
-        "DistanceTraveled",
-    )
-    order = ["StartDate", "EndDate", "FacilityID", "FacilityLatitude", "FacilityLongitude"]
-    stay = F.struct(F.col("EndDate").alias("end"), F.col("FacilityLatitude").alias("lat"),
-                    F.col("FacilityLongitude").alias("lng"))
-
-    in_day = Window.partitionBy("CustomerKey", "StartDate").orderBy(*order)
-    ranked = base.select(
-        "*",
-        F.row_number().over(in_day).alias("_pos"),
-        F.lag(stay).over(in_day).alias("_prev_in_day"),
-    )
-    days = base.groupBy("CustomerKey", "StartDate").agg(
-        F.max_by(stay, F.struct(*[F.col(c) for c in order])).alias("_last"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    by_day = Window.partitionBy("CustomerKey").orderBy("StartDate")
-    before = days.select(
-        "CustomerKey", "StartDate",
-        F.lag("_last").over(by_day).alias("_prev_day"),
-        F.coalesce(
-            F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_earlier"),
-    )
-    # Null-safe on the key, so stays of a missing customer key are kept too.
-    before = before.withColumnsRenamed({"CustomerKey": "_bkey", "StartDate": "_bday"})
-    joined = ranked.join(
-        before,
-        ranked["CustomerKey"].eqNullSafe(before["_bkey"]) & (ranked["StartDate"] == before["_bday"]),
-    )
-    prev = F.when(F.col("_pos") == 1, F.col("_prev_day")).otherwise(F.col("_prev_in_day"))
-    gap = F.datediff(F.col("StartDate"), prev["end"])
-    chained = joined.select(
-        *base.columns,
-        (F.col("_earlier") + F.col("_pos")).cast("int").alias("leg"),
-        F.coalesce((gap >= 0) & (gap <= max_gap_days), F.lit(False)).alias("_chain"),
-        prev["lat"].alias("_plat"),
-        prev["lng"].alias("_plng"),
-    )
-    origin_lat = F.when(F.col("_chain"), F.col("_plat")).otherwise(F.col("CustomerLatitude"))
-    origin_lng = F.when(F.col("_chain"), F.col("_plng")).otherwise(F.col("CustomerLongitude"))
-    with_origin = chained.withColumns({"_olat": origin_lat, "_olng": origin_lng})
-    legs = with_geodesic_miles(with_origin, "LegDistance", "_olat", "_olng",
-                               "FacilityLatitude", "FacilityLongitude")
-    return legs.select(
-        "CustomerKey", "leg", "Year", "FacilityID", "StartDate", "EndDate",
-        F.when(F.col("_chain"), F.lit("previous_stay")).otherwise(F.lit("home")).alias("origin"),
-        "LegDistance", "DistanceTraveled",
+    known = customers.where(F.col("CustomerID").isNotNull()).select(ID, "CustomerID")
+    # Without a customer each stay is a group of its own.
+    own = F.when(F.col("CustomerID").isNull(), F.col(ID))
+    base = stays(clean_df).join(known, ID, "left").withColumn("_own", own)
+    stay = F.struct("EndDate", ID, "FacilityLatitude", "FacilityLongitude")
+    in_day = Window.partitionBy("CustomerID", "_own", "StartDate").orderBy("EndDate", ID)
+    ranked = base.withColumn("_before", F.lag(stay).over(in_day))
+
+    days = base.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID", "StartDate").agg(
+        F.max(stay).alias("_last"))
+    by_day = Window.partitionBy("CustomerID").orderBy("StartDate")
+    earlier = days.select("CustomerID", "StartDate", F.lag("_last").over(by_day).alias("_day_before"))
+    joined = ranked.join(earlier, ["CustomerID", "StartDate"], "left").withColumn(
+        "_previous", F.coalesce("_before", "_day_before"))
+
+    measured = with_geodesic_miles(
+        joined.withColumns({"_lat": F.col("_previous.FacilityLatitude"),
+                            "_lng": F.col("_previous.FacilityLongitude")}),
+        "MilesFromPrevious", "_lat", "_lng", "FacilityLatitude", "FacilityLongitude")
+    gap = F.datediff("StartDate", F.col("_previous.EndDate"))
+    chained = F.coalesce(gap <= max_gap_days, F.lit(False))
+    return measured.select(
+        ID, "Year", "CustomerID", "FacilityID", "StartDate", "EndDate", "DistanceTraveled",
+        gap.alias("GapDays"), "MilesFromPrevious", chained.alias("Chained"),
+        F.when(chained, F.col("MilesFromPrevious")).otherwise(F.col("DistanceTraveled")).alias("LegMiles"),
     )
 
 
 def trip_summary(legs: DataFrame) -> DataFrame:
     """Per Year: legs from home and from a previous stay, with their mean distances."""
-    return legs.groupBy("Year", "origin").agg(
+    origin = F.when(F.col("Chained"), "previous_stay").otherwise("home")
+    return legs.groupBy("Year", origin.alias("origin")).agg(
         F.count(F.lit(1)).alias("Legs"),
-        F.avg("LegDistance").alias("AvgLegDistance"),
+        F.avg("LegMiles").alias("AvgLegDistance"),
         F.avg("DistanceTraveled").alias("AvgDistanceFromHome"),
     )

@@ -206,8 +206,9 @@ def facility_location_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_chaining(spark: SparkSession, folder: str,
                   max_gap_days: int = trips.DEFAULT_MAX_GAP_DAYS) -> DataFrame:
-    """Trip legs: distance from the previous stay of the same booking customer, else from home."""
-    return trips.trip_legs(_c(spark, folder), None, max_gap_days)
+    """Every stay with the distance from its customer's previous stay, else from home."""
+    lines = clean(inputs.reservations(spark, folder), inputs.centroids(spark, folder), keep=(trips.ID,))
+    return trips.trip_legs(lines, inputs.reservation_customers(spark, folder), max_gap_days)
 
 
 def trip_leg_summary(spark: SparkSession, folder: str,

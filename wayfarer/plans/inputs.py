@@ -29,6 +29,10 @@ def facilities(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "facilities"))
 
 
+def reservation_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "reservation_customers"))
+
+
 def us_states(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "us_states"))
 

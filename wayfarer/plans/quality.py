@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators import cleaning, dedup, profiling
 from wayfarer.plans import inputs
+from wayfarer.plans.yearly import export_years
 from wayfarer.sources.dimensions import facility_dimension
 from wayfarer.sources.exports import with_year
 from wayfarer.sources.store import (
@@ -108,7 +109,8 @@ def rejected_reservations(spark: SparkSession, folder: str, store: str | None =
                           ) -> DataFrame:
     """Export lines cleaning drops with the first failing check, stored by Year."""
     path = store or run_folder(spark, "rejected")
-    write_years(cleaning.rejected(inputs.reservations(spark, folder)), path)
+    write_years(cleaning.rejected(inputs.reservations(spark, folder)), path,
+                years=export_years(spark, folder))
     out = read_years(spark, path)
     return out.select("HistoricalReservationID", "SourceFile", "Year", "reason")
 

@@ -7,6 +7,7 @@ WITH RECURSIVE pts AS (
 j AS (
     SELECT p.*, f.FacilityLatitude AS flat, f.FacilityLongitude AS flng
     FROM pts p LEFT JOIN facilities f ON p.FacilityID = f.FacilityID
+        AND NOT (f.FacilityLatitude = 0 AND f.FacilityLongitude = 0)
 ),
 pairs AS (
     SELECT DISTINCT FacilityLatitude AS lat1, FacilityLongitude AS lng1, flat AS lat2, flng AS lng2

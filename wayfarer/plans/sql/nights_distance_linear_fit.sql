@@ -1,9 +1,9 @@
 -- Least-squares line of distance against nights per year.
 WITH m AS (
-    SELECT Year, count(*) AS n, avg(CAST(LengthOfStay AS DOUBLE)) AS mx, avg(DistanceTraveled) AS my,
-           var_pop(CAST(LengthOfStay AS DOUBLE)) AS vx, var_pop(DistanceTraveled) AS vy,
+    SELECT Year, count(DistanceTraveled) AS n, avg(CAST(LengthOfStay AS DOUBLE)) FILTER (DistanceTraveled IS NOT NULL) AS mx, avg(DistanceTraveled) AS my,
+           var_pop(CAST(LengthOfStay AS DOUBLE)) FILTER (DistanceTraveled IS NOT NULL) AS vx, var_pop(DistanceTraveled) AS vy,
            covar_pop(CAST(LengthOfStay AS DOUBLE), DistanceTraveled) AS cxy
-    FROM cleaned WHERE DistanceTraveled IS NOT NULL GROUP BY Year
+    FROM cleaned GROUP BY Year
 )
 SELECT Year, n,
        CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators import reports
 from wayfarer.operators.cleaning import clean, rejected
+from wayfarer.functions.parsing import year_of_source
 from wayfarer.plans import inputs
 from wayfarer.schema import SOURCE_FILE
 from wayfarer.sources.store import read_years, run_folder, write_table, write_years
@@ -35,6 +36,14 @@ def _years_filter(df: DataFrame, years: Sequence[int] | None) -> DataFrame:
     return df.where(cond)
 
 
+def export_years(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> list[int]:
+    """The years a run covers: those chosen, and by default all that have an export file."""
+    if years is not None:
+        return [int(y) for y in years]
+    files = inputs.reservations(spark, folder).select(year_of_source(SOURCE_FILE).alias("y")).distinct()
+    return [r["y"] for r in files.where("y is not null").collect()]
+
+
 def cleaned_for(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> DataFrame:
     """Cleaned reservations of a data folder, restricted to export years when given."""
     raw = _years_filter(inputs.reservations(spark, folder), years)
@@ -97,7 +106,7 @@ def run_report(
 ) -> DataFrame:
     """Compute ``report`` for ``years`` (all by default), store it by Year and return the store."""
     path = store or run_folder(spark, name)
-    write_years(report(cleaned_for(spark, folder, years)), path)
+    write_years(report(cleaned_for(spark, folder, years)), path, years=export_years(spark, folder, years))
     return read_years(spark, path)
 
 
@@ -115,10 +124,11 @@ def clean_reservations(spark: SparkSession, folder: str, years: Sequence[int] |
     :func:`wayfarer.sources.store.write_years`).
     """
     path = store or run_folder(spark, "cleaned")
-    write_years(cleaned_for(spark, folder, years), path, rebalance=rebalance)
+    covered = export_years(spark, folder, years)
+    write_years(cleaned_for(spark, folder, years), path, rebalance=rebalance, years=covered)
     if quarantine:
         raw = _years_filter(inputs.reservations(spark, folder), years)
-        write_years(rejected(raw), quarantine)
+        write_years(rejected(raw), quarantine, years=covered)
     return read_years(spark, path)
 
 

@@ -56,22 +56,8 @@ def read_export_table(spark: SparkSession, path: str) -> DataFrame:
     check_layout(stored.columns)
     types = {f.name: f.dataType for f in stored.schema.fields}
     if all(types.get(f.name) == f.dataType for f in RAW_SCHEMA.fields):
-        return spread(stored.select(*[f.name for f in RAW_SCHEMA.fields]))
-    return spread(conform(stored))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
-
-    A small input stored as one large row group is read by a single task;
-    the parsing and distance work that follows then runs on one core. A
-    round-robin repartition fixes that. Large inputs arrive in many splits
-    and pass through untouched, so no extra shuffle happens at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+        return stored.select(*[f.name for f in RAW_SCHEMA.fields])
+    return conform(stored)
 
 
 def read_export_csv(
@@ -93,7 +79,6 @@ def read_export_csv(
         df = (
             spark.read.option("header", True)
             .option("inferSchema", False)
-            .option("multiLine", True)
             .option("escape", '"')
             .option("encoding", encoding)
             .csv(path)

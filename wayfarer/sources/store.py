@@ -11,17 +11,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def write_years(df: DataFrame, path: str, partition: str = "Year", rebalance: bool = False) -> None:
+def write_years(df: DataFrame, path: str, partition: str = "Year", rebalance: bool = False,
+                years: Iterable[int] = ()) -> None:
     """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds.
 
+    ``years`` are those the run covers: one of them without rows in ``df`` gets
+    an empty partition in place of what an earlier run left there. That also
+    gives a store without any rows its schema.
+
     Each task writes one file per year it holds. Inputs arriving one year per
     file give one file per task; for inputs that mix years in every task,
     ``rebalance=True`` adds one shuffle by year in which adaptive execution
@@ -30,12 +35,19 @@ def write_years(df: DataFrame, path: str, partition: str = "Year", rebalance: bo
     """
     if rebalance:
         df = df.hint("rebalance", partition)
+    written = Observation()
     (
-        df.write.partitionBy(partition)
+        df.observe(written, F.collect_set(partition).alias("years"))
+        .write.partitionBy(partition)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path)
     )
+    years = set(years)
+    if years:
+        none = df.sparkSession.createDataFrame([], df.drop(partition).schema)
+        for year in sorted(years - set(written.get["years"])):
+            none.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}={year}")
 
 
 def read_years(

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over export files as they land in a folder.
 
 Every job reads the landing folder with the explicit export schema (no
-inference, no schema drift between files), one file per micro-batch so files
-are processed in arrival order, and keeps its progress in a checkpoint
+inference, no schema drift between files), all files that have arrived in one
+micro-batch unless a limit is given, and keeps its progress in a checkpoint
 folder: after a stop, a restart resumes from the last committed batch.
 
 Exactly-once output comes from the sink: the Parquet file sink records each
@@ -20,14 +20,12 @@ from wayfarer.functions.parsing import parse_date
 from wayfarer.operators import cleaning
 from wayfarer.schema import EXPORT_COLUMNS, RAW_SCHEMA, SOURCE_FILE, TEXT_SCHEMA
 
-FILES_PER_BATCH = 1
-
 
 def read_export_stream(
     spark: SparkSession,
     landing: str,
     fmt: str = "parquet",
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Export lines from files arriving in ``landing``, in the standard layout.
 
@@ -36,12 +34,13 @@ def read_export_stream(
     CSV file whose header is not in the standard order fails the batch
     instead of swapping columns silently.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
         df = (
             reader.schema(TEXT_SCHEMA).option("header", True).option("enforceSchema", False)
-            .option("escape", '"')
-            .option("multiLine", True).csv(landing)
+            .option("escape", '"').csv(landing)
             .withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
         )
         return df.select(
