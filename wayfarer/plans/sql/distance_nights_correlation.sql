@@ -1,5 +1,6 @@
 -- Pearson correlation of distance and nights per year and for all years (Year null).
-WITH d AS (SELECT Year, DistanceTraveled AS x, CAST(LengthOfStay AS DOUBLE) AS y FROM cleaned),
+WITH d AS (SELECT Year, DistanceTraveled AS x, CASE WHEN DistanceTraveled IS NOT NULL THEN CAST(LengthOfStay AS DOUBLE) END AS y
+           FROM cleaned),
 m AS (
     SELECT Year, count(x) AS n, var_pop(x) AS vx, var_pop(y) AS vy, covar_pop(x, y) AS cxy
     FROM d GROUP BY Year
