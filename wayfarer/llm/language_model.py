@@ -74,7 +74,15 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def summarise(counts: DataFrame, n_docs: int) -> Counts:
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    """The frequent words, as many whole frequency levels as fit in ``COMMON_WORDS``, and totals."""
+    level = F.floor(F.log2("n") * 16).cast("int")
+    least, room = 2**31 - 1, COMMON_WORDS
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect(), reverse=True):
+        room -= r["n"]
+        if room < 0:
+            break
+        least = r["level"]
+    common = sorted(counts.where(level >= least).collect(), key=lambda r: (-r["n"], r["word"]))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     return Counts(pa.array([r["word"] for r in common], pa.string()), np.array([r["n"] for r in common], np.int64),
                   n_docs, total + n_docs, distinct + bool(n_docs))
