@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
-from wayfarer.functions.geodesic import vincenty_miles_np, vincenty_miles_py, with_geodesic_miles
+from wayfarer.functions.geodesic import METRES_PER_MILE, vincenty_miles_np, vincenty_miles_py, with_geodesic_miles
 
 # Vincenty's inverse method on WGS-84, miles (1,609.344 m each).
 CHECK_VALUES = [
@@ -74,3 +75,11 @@ def test_haversine_check_values(spark, pts, miles):
     df = spark.createDataFrame([tuple(float(x) for x in pts)], "a double, b double, c double, d double")
     got = df.select(haversine_miles(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0]
     assert got == pytest.approx(miles, abs=1e-4)
+
+
+def test_nearly_antipodal_points_match_published_lengths():
+    # Metres from published solutions of the inverse problem; half a meridian for the pole and equator pairs.
+    pairs = [(0, 0, 0.5, 179.5, 19936288.579), (0, 0, 0.5, 179.7, 19944127.421),
+             (0, 0, 0, 180, 20003931.459), (90, 0, -90, 0, 20003931.459), (0.5, 179.7, 0, 0, 19944127.421)]
+    *points, metres = np.array(pairs, float).T
+    assert np.allclose(vincenty_miles_np(*points) * METRES_PER_MILE, metres, atol=0.01)

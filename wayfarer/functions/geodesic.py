@@ -35,14 +35,60 @@ METRES_PER_MILE = 1609.344
 MEAN_RADIUS_M = 6371008.8
 
 # Iteration stops when the auxiliary longitude moves less than this (radians,
-# about 0.006 mm on the ground) or after this many rounds.
+# about 0.006 mm on the ground). Pairs that still move after this many rounds are
+# nearly antipodal, where the iteration fails; their azimuth is searched instead.
 TOLERANCE = 1e-13
-MAX_ROUNDS = 200
+MAX_ROUNDS = 20
+HALVINGS = 60
 
 # Ship this module's code with the UDF, so executors need only NumPy and pandas.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _series(sin_a, sig1, sig2):
+    """Arc length in metres and longitude correction between two arcs of a geodesic (Vincenty's series)."""
+    sig, cos2a, mean = sig2 - sig1, 1 - sin_a ** 2, np.cos(sig1 + sig2)
+    sin_s, cos_s = np.sin(sig), np.cos(sig)
+    cc = WGS84_F / 16 * cos2a * (4 + WGS84_F * (4 - 3 * cos2a))
+    shift = (1 - cc) * WGS84_F * sin_a * (
+        sig + cc * sin_s * (mean + cc * cos_s * (-1 + 2 * mean ** 2)))
+    usq = cos2a * (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
+    big_a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
+    big_b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
+    d_sig = big_b * sin_s * (mean + big_b / 4 * (
+        cos_s * (-1 + 2 * mean ** 2) - big_b / 6 * mean * (-3 + 4 * sin_s ** 2) * (-3 + 4 * mean ** 2)))
+    return WGS84_B * big_a * (sig - d_sig), shift
+
+
+def antipodal_miles_np(lat1, lng1, lat2, lng2) -> np.ndarray:
+    """Geodesic miles for arrays of nearly antipodal points.
+
+    The point farther from the equator is put first and south. A geodesic that
+    leaves it then reaches the other's latitude at a longitude that grows with
+    the starting azimuth, so halving the azimuth's range finds the right one.
+    """
+    swap = np.abs(lat1) < np.abs(lat2)
+    start, end = np.where(swap, lat2, lat1), np.where(swap, lat1, lat2)
+    end = np.where(start > 0, -end, end)
+    b1 = np.arctan((1 - WGS84_F) * np.tan(np.radians(-np.abs(start))))
+    b2 = np.arctan((1 - WGS84_F) * np.tan(np.radians(end)))
+    apart = np.abs(np.radians(lng2 - lng1))
+    apart = np.minimum(apart, 2 * np.pi - apart)
+    low, high = np.zeros_like(b1), np.full_like(b1, np.pi)
+    for _ in range(HALVINGS):
+        azimuth = (low + high) / 2
+        sin_a = np.sin(azimuth) * np.cos(b1)
+        north1 = np.cos(azimuth) * np.cos(b1)
+        north2 = np.sqrt(np.maximum(
+            north1 ** 2 + (np.sin(b1) - np.sin(b2)) * (np.sin(b1) + np.sin(b2)), 0))
+        sig1, sig2 = np.arctan2(np.sin(b1), north1), np.arctan2(np.sin(b2), north2)
+        turn = np.arctan2(sin_a * np.sin(b2), north2) - np.arctan2(sin_a * np.sin(b1), north1)
+        metres, shift = _series(sin_a, sig1, np.maximum(sig1, sig2))
+        short = turn - shift < apart
+        low, high = np.where(short, azimuth, low), np.where(short, high, azimuth)
+    return metres / METRES_PER_MILE
+
+
 def vincenty_miles_np(lat1, lng1, lat2, lng2) -> np.ndarray:
     """Geodesic miles for arrays of points; NaN where a coordinate is missing or out of range."""
     lat1, lng1, lat2, lng2 = (np.asarray(v, dtype="float64") for v in (lat1, lng1, lat2, lng2))
@@ -86,6 +132,10 @@ def vincenty_miles_np(lat1, lng1, lat2, lng2) -> np.ndarray:
             cos_s * (-1 + 2 * c2sm * c2sm)
             - big_b / 6 * c2sm * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * c2sm * c2sm)))
         miles = WGS84_B * big_a * (sig - d_sig) / METRES_PER_MILE
+        # Past half a turn the iteration has left the shortest path, converged or not.
+        left = np.flatnonzero(ok & ~((moved <= TOLERANCE) & (np.abs(lam) <= np.pi + TOLERANCE)) & (sig > 3))
+        if len(left):
+            miles[left] = antipodal_miles_np(lat1[left], lng1[left], lat2[left], lng2[left])
     return np.where(ok, miles, np.nan)
 
 
