@@ -155,15 +155,24 @@ def preview(raw: DataFrame, k: int = 5) -> DataFrame:
 
     Different lines sharing an id are ordered by their other columns in
     export order (nulls first), so the choice is deterministic.
-    ``row_number() <= k`` is planned as a partial group limit per task before
-    the shuffle, so a year's lines are never gathered into one task.
+    Each year's k-th id is found first from the ids alone, so only the few
+    lines up to it are sorted at full width.
     """
     year = year_of_source(SOURCE_FILE)
+    place = F.struct(F.col("HistoricalReservationID").isNull().alias("none"), "HistoricalReservationID")
+    by_id = Window.partitionBy("Year").orderBy(F.col("HistoricalReservationID").asc_nulls_last())
+    last = (
+        raw.select(year.alias("Year"), "HistoricalReservationID")
+        .withColumn("rank", F.row_number().over(by_id)).where(F.col("rank") <= k)
+        .groupBy(F.col("Year").alias("_year")).agg(F.max(place).alias("_last"))
+    )
     ties = [F.col(c).asc_nulls_first() for c in raw.columns if c != "HistoricalReservationID"]
     w = Window.partitionBy("Year").orderBy(
         F.col("HistoricalReservationID").asc_nulls_last(), *ties)
-    with_year = raw.withColumn("Year", year)
-    ranked = with_year.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    # One row per export year is broadcast.
+    first_lines = raw.withColumn("Year", year).join(
+        F.broadcast(last), F.col("Year").eqNullSafe(F.col("_year"))).where(place <= F.col("_last"))
+    ranked = first_lines.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("rank", "Year", *raw.columns)
 
 
