@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from wayfarer import cli
 
 
@@ -19,3 +21,8 @@ def test_cli_writes_result(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
     assert cli.main(["nights_histogram_all_years", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_options_a_job_does_not_take_are_refused(sf001):
+    with pytest.raises(SystemExit):
+        cli.main(["distance_histogram", sf001, "--years", "2017"])

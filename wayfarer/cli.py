@@ -46,17 +46,17 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", help="write the result here as Parquet")
     p.add_argument("--cleaned-store", help="read cleaned reservations from this stored table")
     args = p.parse_args(argv)
+    fn = table[args.job]
+    options = {k: v for k, v in (("years", args.years), ("store", args.store)) if v is not None}
+    for name in options.keys() - inspect.signature(fn).parameters.keys():
+        p.error(f"{args.job} takes no --{name}")
 
     spark = SparkSession.builder.appName(f"wayfarer-{args.job}").getOrCreate()
     if args.cleaned_store:
         from wayfarer.plans.inputs import CLEANED_STORE_CONF
 
         spark.conf.set(CLEANED_STORE_CONF, args.cleaned_store)
-    fn = table[args.job]
-    accepted = inspect.signature(fn).parameters
-    kwargs = {k: v for k, v in (("years", args.years), ("store", args.store))
-              if v is not None and k in accepted}
-    result = fn(spark, args.folder, **kwargs)
+    result = fn(spark, args.folder, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
