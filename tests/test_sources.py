@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from wayfarer.operators.combine import stack_results, union_all
 from wayfarer.schema import EXPORT_COLUMNS
@@ -89,3 +90,21 @@ def test_dimension_csv_with_multiline_html(spark):
         ("StayLimit", "string"), ("Reservable", "boolean"), ("Enabled", "boolean")]])
     r = facility_dimension(typed).first()
     assert (r.FacilityName, r.StayLimitDays, r.FacilityLatitude) == ("Cañon Camp", 14, None)
+
+
+def test_jobs_read_a_folder_of_yearly_csv_files(spark, sf001):
+    from wayfarer.plans import inputs, yearly
+
+    folder = tempfile.mkdtemp(prefix="exports-")
+    os.mkdir(os.path.join(folder, "reservations"))
+    lines = [r.asDict() for r in inputs.reservations(spark, sf001).collect()]
+    for i, name in enumerate(sorted({r["SourceFile"] for r in lines})):
+        columns = list(EXPORT_COLUMNS)[::-1 if i % 2 else 1]
+        write_csv(os.path.join(folder, "reservations"), name, columns,
+                  [{k: "" if v is None else v for k, v in r.items()} for r in lines if r["SourceFile"] == name])
+    os.symlink(os.path.join(sf001, "zip_centroids.parquet"), os.path.join(folder, "zip_centroids.parquet"))
+    # The last digits of a distance depend on the rows it is computed with.
+    from_csv, from_table = (
+        sorted(map(str, yearly.clean_reservations(spark, f).withColumn(
+            "DistanceTraveled", F.round("DistanceTraveled", 6)).collect())) for f in (folder, sf001))
+    assert from_csv == from_table

@@ -2,7 +2,8 @@
 
 A data folder holds one Parquet table per name: ``reservations`` (the
 stacked yearly exports), ``zip_centroids``, ``facilities``, ``us_states`` and
-``organizations``. Jobs take the folder as an argument and read only the
+``organizations``. The exports may also lie in a folder ``reservations`` as one
+CSV file a year, as the booking system writes them. Jobs take the folder as an argument and read only the
 columns their plans use; Parquet column pruning and filter pushdown do the rest.
 """
 
@@ -10,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.sources.exports import read_export_table
+from wayfarer.sources.exports import read_export_csv, read_export_table
+from wayfarer.sources.store import path_exists
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,7 +20,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def reservations(spark: SparkSession, folder: str) -> DataFrame:
-    return read_export_table(spark, table_path(folder, "reservations"))
+    """Export lines from the stacked table, or without one from the yearly CSV files."""
+    stacked, yearly = table_path(folder, "reservations"), f"{folder.rstrip('/')}/reservations"
+    if not path_exists(spark, stacked) and path_exists(spark, yearly):
+        return read_export_csv(spark, yearly)
+    return read_export_table(spark, stacked)
 
 
 def centroids(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.parsing import year_of_source
 from wayfarer.schema import EXPORT_COLUMNS, RAW_SCHEMA, SOURCE_FILE
+from wayfarer.sources.store import files_in
 
 
 class ExportLayoutError(ValueError):
@@ -70,10 +71,12 @@ def read_export_csv(
     Every column is read as text (no type inference pass). Each file's
     columns are named by its own header line and aligned to the standard
     layout by name, so files whose columns come in a different order stack
-    correctly; a file lacking a column fails. ``SourceFile`` is the file
-    name. Latin-1 exports are read with ``encoding="ISO-8859-1"``.
+    correctly; a file lacking a column fails. A folder stands for the files in
+    it. ``SourceFile`` is the file name. Latin-1 exports are read with
+    ``encoding="ISO-8859-1"``.
     """
-    files = [paths] if isinstance(paths, str) else list(paths)
+    given = [paths] if isinstance(paths, str) else list(paths)
+    files = [file for path in given for file in files_in(spark, path)]
     parts = []
     for path in files:
         df = (

@@ -110,6 +110,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
+def files_in(spark: SparkSession, path: str) -> list[str]:
+    """The files of a folder by name, without hidden ones; a file stands for itself."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.getFileStatus(p).isDirectory():
+        return [path]
+    found = [st.getPath() for st in fs.listStatus(p) if st.isFile()]
+    return sorted(str(f) for f in found if f.getName()[0] not in "._")
+
+
 # --- versioned tables ---------------------------------------------------------
 # A keyed table that is rewritten as a whole (a merge) cannot overwrite the
 # files it is reading. Each merge therefore writes a new version folder
@@ -117,12 +137,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
 # marker, so a merge stopped part-way leaves an incomplete folder that
 # readers skip and the next attempt overwrites.
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write completed, ascending."""
     fs, p, jvm = _fs(spark, root)
