@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from wayfarer.operators import dedup
@@ -14,15 +15,15 @@ from wayfarer.sources.store import read_years, write_years
 
 def test_rerun_replaces_only_chosen_years(spark, sf001):
     store = tempfile.mkdtemp(prefix="store-")
-    # Made-up stale rows: one for a year the data has and one for a year it lacks.
-    stale = spark.createDataFrame([(2012, "ZZ", 1.0), (1999, "ZZ", 2.0)],
+    # Made-up stale rows: one for a year the data has and two for years it lacks, one of them chosen.
+    stale = spark.createDataFrame([(2012, "ZZ", 1.0), (1999, "ZZ", 2.0), (1998, "ZZ", 3.0)],
                                   "Year int, CustomerState string, AvgDistance double")
     write_years(stale, store)
     out = yearly.report_years_rerun(spark, sf001, years=[2012, 2013, 1998], store=store).collect()
     full = yearly.report_distance_by_customer_state(yearly.cleaned_for(spark, sf001, [2012, 2013]))
     got = {(r.Year, r.CustomerState): r.AvgDistance for r in out}
     want = {(r.Year, r.CustomerState): r.AvgDistance for r in full.collect()}
-    want[(1999, "ZZ")] = 2.0
+    want[(1999, "ZZ")], want[(1998, "ZZ")] = 2.0, 3.0
     assert got == want
     again = yearly.report_years_rerun(spark, sf001, years=[2012, 2013], store=store).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, out))
@@ -83,26 +84,42 @@ def test_append_same_file_twice_is_one_load(spark, sf001):
 
 def test_analyses_can_read_a_stored_cleaned_table(spark, sf001):
     from wayfarer.plans import analyses
-    from wayfarer.plans.inputs import CLEANED_STORE_CONF
-
     store = tempfile.mkdtemp(prefix="cleaned-")
     yearly.clean_reservations(spark, sf001, store=store)
     def key(t):
         return tuple((x is None, str(x)) for x in t[:3])
 
     direct = sorted(map(tuple, analyses.state_od_flows(spark, sf001).collect()), key=key)
-    spark.conf.set(CLEANED_STORE_CONF, store)
+    inputs.use_cleaned_store(spark, sf001, store)
     try:
+        assert inputs.cleaned_store(spark, sf001 + "-other") is None
+        report = yearly.report_distance_by_customer_state(yearly.cleaned_for(spark, sf001, [2014]))
+        assert "ArrowEvalPython" not in report._jdf.queryExecution().executedPlan().toString()
+        assert {r.Year for r in report.collect()} == {2014}
         stored = analyses.state_od_flows(spark, sf001)
         assert "ArrowEvalPython" not in stored._jdf.queryExecution().executedPlan().toString()
         got = sorted(map(tuple, stored.collect()), key=key)
     finally:
-        spark.conf.unset(CLEANED_STORE_CONF)
+        inputs.use_cleaned_store(spark, sf001, None)
     assert [g[:4] for g in got] == [d[:4] for d in direct]
     for g, d in zip(got, direct):
         assert (g[4] is None and d[4] is None) or abs(g[4] - d[4]) < 1e-9
 
 
+def test_cleaned_store_without_all_years_is_refused(spark, sf001):
+    store = tempfile.mkdtemp(prefix="cleaned-")
+    yearly.clean_reservations(spark, sf001, years=[2014], store=store)
+    with pytest.raises(ValueError, match="lacks the years"):
+        inputs.use_cleaned_store(spark, sf001, store)
+    assert inputs.cleaned_store(spark, sf001) is None
+
+
+def test_report_for_a_year_without_exports_is_empty(spark, sf001):
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "new")
+    out = yearly.distance_by_customer_state(spark, sf001, years=[1990], store=store)
+    assert out.columns == ["Year", "CustomerState", "AvgDistance"] and out.count() == 0
+
+
 def test_clean_with_quarantine_accounts_for_every_line(spark, sf001):
     base = tempfile.mkdtemp(prefix="clean-")
     kept = yearly.clean_reservations(spark, sf001, store=os.path.join(base, "cleaned"),

@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from wayfarer.plans import analyses, quality, yearly
+from wayfarer.plans import analyses, inputs, quality, yearly
 
 
 def jobs() -> dict:
@@ -28,6 +28,7 @@ def jobs() -> dict:
             runnable = (
                 fn.__module__ == module.__name__
                 and not name.startswith("_")
+                and inspect.signature(fn).return_annotation == "DataFrame"
                 and [q.name for q in params[:2]] == ["spark", "folder"]
                 and all(q.default is not inspect.Parameter.empty for q in params[2:])
             )
@@ -44,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--years", type=int, nargs="*", help="export years to run (default all)")
     p.add_argument("--store", help="where a storing job keeps its table")
     p.add_argument("--out", help="write the result here as Parquet")
-    p.add_argument("--cleaned-store", help="read cleaned reservations from this stored table")
+    p.add_argument("--cleaned-store", help="read the folder's cleaned reservations from this stored table")
     args = p.parse_args(argv)
     fn = table[args.job]
     options = {k: v for k, v in (("years", args.years), ("store", args.store)) if v is not None}
@@ -53,9 +54,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"wayfarer-{args.job}").getOrCreate()
     if args.cleaned_store:
-        from wayfarer.plans.inputs import CLEANED_STORE_CONF
-
-        spark.conf.set(CLEANED_STORE_CONF, args.cleaned_store)
+        inputs.use_cleaned_store(spark, args.folder, args.cleaned_store)
     result = fn(spark, args.folder, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

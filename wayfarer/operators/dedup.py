@@ -28,8 +28,8 @@ def latest_per_id(raw: DataFrame) -> DataFrame:
     """One line per reservation id: a line from the id's latest export year."""
     rest = [c for c in raw.columns if c != ID]
     year = year_of_source(SOURCE_FILE)
-    # Order key: export year first; the whole line breaks ties so the choice is deterministic.
-    order = F.struct(F.coalesce(year, F.lit(-(2 ** 31))).alias("y"), *[F.col(c) for c in rest])
+    # Order key: export year first; a hash of the line breaks ties, so that the choice doesn't depend on row order.
+    order = F.struct(F.coalesce(year, F.lit(-(2 ** 31))).alias("y"), F.xxhash64(*rest).alias("h"))
     line = F.struct(*[F.col(c) for c in rest])
     return raw.groupBy(ID).agg(F.max_by(line, order).alias("_line")).select(ID, "_line.*")
 

@@ -32,8 +32,9 @@ def combine_yearly_exports(spark: SparkSession, folder: str,
     Columns are aligned by name. Every line is kept, repeats included.
     """
     path = store or run_folder(spark, "exports")
-    write_years(with_year(inputs.reservations(spark, folder)), path)
-    return read_years(spark, path)
+    lines = with_year(inputs.reservations(spark, folder))
+    write_years(lines, path, years=export_years(spark, folder))
+    return read_years(spark, path, schema=lines.schema)
 
 
 def dedup_reservations(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -109,9 +110,9 @@ def rejected_reservations(spark: SparkSession, folder: str, store: str | None =
                           ) -> DataFrame:
     """Export lines cleaning drops with the first failing check, stored by Year."""
     path = store or run_folder(spark, "rejected")
-    write_years(cleaning.rejected(inputs.reservations(spark, folder)), path,
-                years=export_years(spark, folder))
-    out = read_years(spark, path)
+    dropped = cleaning.rejected(inputs.reservations(spark, folder))
+    write_years(dropped, path, years=export_years(spark, folder))
+    out = read_years(spark, path, schema=dropped.schema)
     return out.select("HistoricalReservationID", "SourceFile", "Year", "reason")
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators import reports
 from wayfarer.operators.cleaning import clean, rejected
-from wayfarer.functions.parsing import year_of_source
 from wayfarer.plans import inputs
 from wayfarer.schema import SOURCE_FILE
 from wayfarer.sources.store import read_years, run_folder, write_table, write_years
@@ -37,15 +36,23 @@ def _years_filter(df: DataFrame, years: Sequence[int] | None) -> DataFrame:
 
 
 def export_years(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> list[int]:
-    """The years a run covers: those chosen, and by default all that have an export file."""
-    if years is not None:
-        return [int(y) for y in years]
-    files = inputs.reservations(spark, folder).select(year_of_source(SOURCE_FILE).alias("y")).distinct()
-    return [r["y"] for r in files.where("y is not null").collect()]
+    """The years a run covers: those that have export lines, of the chosen ones when given."""
+    return inputs.export_years(_years_filter(inputs.reservations(spark, folder), years))
 
 
 def cleaned_for(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> DataFrame:
-    """Cleaned reservations of a data folder, restricted to export years when given."""
+    """Cleaned reservations of a data folder, restricted to export years when given.
+
+    Read from the session's stored cleaned table if it uses one for the folder.
+    """
+    if inputs.cleaned_store(spark, folder):
+        stored = inputs.cleaned(spark, folder)
+        return stored if years is None else stored.where(F.col("Year").isin([int(y) for y in years]))
+    return clean_exports(spark, folder, years)
+
+
+def clean_exports(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Cleaned reservations, always from the raw exports."""
     raw = _years_filter(inputs.reservations(spark, folder), years)
     return clean(raw, inputs.centroids(spark, folder))
 
@@ -106,8 +113,9 @@ def run_report(
 ) -> DataFrame:
     """Compute ``report`` for ``years`` (all by default), store it by Year and return the store."""
     path = store or run_folder(spark, name)
-    write_years(report(cleaned_for(spark, folder, years)), path, years=export_years(spark, folder, years))
-    return read_years(spark, path)
+    result = report(cleaned_for(spark, folder, years))
+    write_years(result, path, years=export_years(spark, folder, years))
+    return read_years(spark, path, schema=result.schema)
 
 
 # --- jobs over a data folder --------------------------------------------------
@@ -125,11 +133,12 @@ def clean_reservations(spark: SparkSession, folder: str, years: Sequence[int] |
     """
     path = store or run_folder(spark, "cleaned")
     covered = export_years(spark, folder, years)
-    write_years(cleaned_for(spark, folder, years), path, rebalance=rebalance, years=covered)
+    result = clean_exports(spark, folder, years)
+    write_years(result, path, rebalance=rebalance, years=covered)
     if quarantine:
         raw = _years_filter(inputs.reservations(spark, folder), years)
         write_years(rejected(raw), quarantine, years=covered)
-    return read_years(spark, path)
+    return read_years(spark, path, schema=result.schema)
 
 
 def distance_by_customer_state(spark: SparkSession, folder: str,
@@ -215,7 +224,7 @@ def read_stored_reports(spark: SparkSession, folder: str, years: Sequence[int] |
     """
     if store is None:
         store = run_folder(spark, "distance_by_customer_state")
-        write_years(report_distance_by_customer_state(cleaned_for(spark, folder)), store)
+        distance_by_customer_state(spark, folder, store=store)
     return read_years(spark, store, years)
 
 
@@ -223,17 +232,20 @@ def all_yearly_reports(spark: SparkSession, folder: str, years: Sequence[int] |
                        root: str | None = None) -> DataFrame:
     """Clean once, then produce the eight yearly reports, each in its own store.
 
-    The cleaned table is written first (``<root>/cleaned``); lost executors
-    then recompute from it rather than from the raw exports. One grouping-sets
+    The cleaned table is written first (``<root>/cleaned``), unless the session
+    uses a stored one for the folder; lost executors then recompute from it
+    rather than from the raw exports. One grouping-sets
     aggregate over it computes all eight reports in a single scan; that small
     result is staged (``<root>/combined``) and split into one Year-partitioned
     store per report (``<root>/<report>``). Returns one row per report and
     Year with the stored row count.
     """
     base = (root or run_folder(spark, "yearly_reports")).rstrip("/")
-    cleaned_path = f"{base}/cleaned"
-    write_years(cleaned_for(spark, folder, years), cleaned_path)
-    c = read_years(spark, cleaned_path, years)
+    covered = export_years(spark, folder, years)
+    c = cleaned_for(spark, folder, years)
+    if not inputs.cleaned_store(spark, folder):
+        write_years(c, f"{base}/cleaned", years=covered)
+        c = read_years(spark, f"{base}/cleaned", years, schema=c.schema)
     combined, _ = reports.yearly_reports_one_pass(c)
     staged = f"{base}/combined"
     write_table(combined, staged)
@@ -241,8 +253,8 @@ def all_yearly_reports(spark: SparkSession, folder: str, years: Sequence[int] |
     summaries = []
     for name in YEARLY_REPORTS:
         path = f"{base}/{name}"
-        write_years(views[name], path)
-        stored = read_years(spark, path, years)
+        write_years(views[name], path, years=covered)
+        stored = read_years(spark, path, years, schema=views[name].schema)
         summaries.append(
             stored.groupBy("Year").agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("report"), F.lit(path).alias("path"), "Year", "rows"
@@ -262,8 +274,9 @@ def append_export(spark: SparkSession, lines: DataFrame, centroids: DataFrame,
     file again replaces that year with the same rows, so reloads and
     restarts after a partial load leave the store as after one load.
     """
-    write_years(clean(lines, centroids), store)
-    return read_years(spark, store)
+    new = clean(lines, centroids)
+    write_years(new, store, years=inputs.export_years(lines))
+    return read_years(spark, store, schema=new.schema)
 
 
 def append_new_year(spark: SparkSession, folder: str, store: str | None = None,

@@ -15,6 +15,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,12 +56,18 @@ def read_years(
     path: str,
     years: Sequence[int] | None = None,
     partition: str = "Year",
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Read a year-partitioned store, pruned to ``years`` when given.
 
     The partition column comes back as ``int`` and first, as it was written.
+    With the ``schema`` of what was written, a store without any rows or files
+    reads as an empty table.
     """
-    df = spark.read.option("basePath", path).parquet(path)
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    reader = spark.read.option("basePath", path)
+    df = (reader.schema(schema) if schema is not None else reader).parquet(path)
     df = df.withColumn(partition, F.col(partition).cast("int"))
     if years is not None:
         df = df.where(F.col(partition).isin([int(y) for y in years]))
@@ -121,6 +128,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def stored_years(spark: SparkSession, path: str, partition: str = "Year") -> set[int]:
+    """Years that a store has a partition for, with or without rows."""
+    fs, p, _ = _fs(spark, path)
+    names = [st.getPath().getName().partition("=") for st in fs.listStatus(p)]
+    return {int(value) for name, _, value in names if name == partition and value.isdigit()}
+
+
 def files_in(spark: SparkSession, path: str) -> list[str]:
     """The files of a folder by name, without hidden ones; a file stands for itself."""
     fs, p, _ = _fs(spark, path)

@@ -12,11 +12,14 @@ idempotently (a replayed batch overwrites exactly what it wrote before).
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wayfarer.functions.parsing import parse_date
+from wayfarer.functions.parsing import parse_date, year_of_source
 from wayfarer.operators import cleaning
 from wayfarer.schema import EXPORT_COLUMNS, RAW_SCHEMA, SOURCE_FILE, TEXT_SCHEMA
 
@@ -70,24 +73,33 @@ def stream_clean(
 
     Two queries share the source: one appends cleaned rows, one appends the
     dropped lines with their reason to the quarantine table. Each has its
-    own checkpoint, so either restarts exactly where it stopped.
+    own checkpoint, so either restarts exactly where it stopped. Both tables
+    may already hold rows that a batch job wrote; those stay.
     """
-    lines = read_export_stream(spark, landing, fmt)
-    kept = cleaning.clean(lines, centroids)
-    q1 = _start(
-        kept.writeStream.format("parquet").outputMode("append").partitionBy("Year")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/cleaned")
-        .option("path", sink),
-        available_now,
-    )
-    dropped = cleaning.rejected(read_export_stream(spark, landing, fmt))
-    q2 = _start(
-        dropped.writeStream.format("parquet").outputMode("append").partitionBy("Year")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/rejected")
-        .option("path", rejected_sink),
-        available_now,
-    )
-    return q1, q2
+    def appended(rows_of: Callable[[DataFrame], DataFrame], path: str, progress: str) -> StreamingQuery:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            append_years(batch, rows_of, path, f"arrived-{zlib.crc32(progress.encode()):08x}-{batch_id}")
+
+        lines = read_export_stream(spark, landing, fmt)
+        return _start(lines.writeStream.foreachBatch(write).option("checkpointLocation", progress), available_now)
+
+    base = checkpoint.rstrip("/")
+    return (appended(lambda lines: cleaning.clean(lines, centroids), sink, f"{base}/cleaned"),
+            appended(cleaning.rejected, rejected_sink, f"{base}/rejected"))
+
+
+def append_years(lines: DataFrame, rows_of: Callable[[DataFrame], DataFrame], path: str, name: str) -> None:
+    """Add ``rows_of(lines)`` to a Year-partitioned table, as a folder ``name`` in each year's partition.
+
+    Doing it again under the same name replaces what the first attempt wrote,
+    so a repeated micro-batch adds nothing twice. Each year reads only its own
+    export files' lines; a batch rerun of a year replaces the added rows too.
+    """
+    year = year_of_source(SOURCE_FILE)
+    for (value,) in lines.select(year).distinct().collect():  # one row a year
+        part = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        own = lines.where(year.eqNullSafe(F.lit(value)))
+        rows_of(own).drop("Year").write.mode("overwrite").parquet(f"{path.rstrip('/')}/Year={part}/{name}")
 
 
 def stream_state_distance(
