@@ -151,6 +151,14 @@ def test_passages_against_all_runs(spark, empty):
     assert cut[1] == made[1][1] and shared[1] not in cut[13] and cut[40] is None
 
 
+def test_passages_that_the_earlier_document_has_twice(spark):
+    shared = [invented(700 + i, 55) for i in range(20)]
+    made = [(i, " ".join([invented(i, 90), s, invented(i + 100, 120), s])) for i, s in enumerate(shared)]
+    made += [(i + 50, " ".join([invented(i + 200, 40), s, invented(i + 300, 40)])) for i, s in enumerate(shared)]
+    got = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in got} == {(i + 50, i) for i in range(20)}
+
+
 def test_mix_meets_its_targets(spark, empty):
     made = [(i, invented(i, 50 + i % 90), "abc"[min(i % 7, 2)] if i % 11 else None) for i in range(900)] + [(None, None, "a"), (5, "", "b")]
     docs = spark.createDataFrame(made, "doc_id long, text string, source string").withColumn("size", F.lit("old"))
