@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wayfarer.llm import (
-    classifier, decontamination, language_model, line_dedup, mixing, passages, quality_rules, simhash, url_rules, warc)
+    classifier, decontamination, language_model, line_dedup, mixing, passages, quality_rules, simhash, tokens, url_rules, warc)
 from wayfarer.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -151,6 +151,21 @@ def test_passages_against_all_runs(spark, empty):
     assert cut[1] == made[1][1] and shared[1] not in cut[13] and cut[40] is None
 
 
+def test_passages_with_one_changed_word():
+    r = np.random.default_rng(6)
+    for n in (50, 60, 80, 90, 200):
+        for changed in (n // 2, n // 3):
+            words = r.integers(0, 2**63, n).astype(np.uint64)
+            other = words.copy()
+            other[changed] += np.uint64(1)
+            around = r.integers(0, 2**63, (4, 30)).astype(np.uint64)
+            a, b = (tokens.shingles(x, np.array([0, len(x)]))[0] for x in (
+                np.concatenate([around[0], words, around[1]]), np.concatenate([around[2][:9], other, around[3]])))
+            (start, size, other_start, other_size, alike), = passages.compare(a, b, 46, 0.8)
+            assert (start, size, other_start, other_size) == (30, n - 4, 9, n - 4)
+            assert alike == pytest.approx((n - 9) / (n + 1))
+
+
 def test_passages_that_the_earlier_document_has_twice(spark):
     shared = [invented(700 + i, 55) for i in range(20)]
     made = [(i, " ".join([invented(i, 90), s, invented(i + 100, 120), s])) for i, s in enumerate(shared)]
