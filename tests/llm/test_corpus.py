@@ -151,6 +151,17 @@ def test_passages_against_all_runs(spark, empty):
     assert cut[1] == made[1][1] and shared[1] not in cut[13] and cut[40] is None
 
 
+def test_exact_repeats_among_versions_of_a_passage(spark):
+    made, pairs = [], set()
+    for i in range(40):
+        common = invented(1000 + i, 30)
+        for k in range(4):  # two versions in turn, which share more than half of their words
+            made.append((4 * i + k, " ".join([invented(2000 + 4 * i + k, 30), common, invented(3000 + 2 * i + k % 2, 20), invented(4000 + 4 * i + k, 30)])))
+        pairs |= {(4 * i + 2, 4 * i), (4 * i + 3, 4 * i + 1)}
+    got = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert pairs <= {(r["doc_id"], r["other_id"]) for r in got if r["similarity"] == 1}
+
+
 def test_passages_with_one_changed_word():
     r = np.random.default_rng(6)
     for n in (50, 60, 80, 90, 200):
