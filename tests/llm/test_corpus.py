@@ -278,6 +278,19 @@ def test_class_probabilities_sum_to_one():
     assert (10 ** net.log10(contexts, np.arange(counts.n_classes))).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_less_frequent_words_are_predicted_from_context(spark):
+    r = random.Random(8)
+    pairs = [(f"first{i}", f"second{i}") for i in range(400)]
+    made = spark.createDataFrame([(i, " ".join(" ".join(r.choice(pairs)) for _ in range(300))) for i in range(400)], "doc_id long, text string").coalesce(1)
+    counts = language_model.summarise(language_model.count_words(made), made.count())
+    assert counts.n_classes == 802
+    net = language_model.train(made, counts)
+    contexts = np.full((language_model.CONTEXT, 802), 3, np.int32)
+    assert (10 ** net.log10(contexts, np.arange(802))).sum() == pytest.approx(1, abs=1e-4)
+    got = language_model.score(made, made).agg(F.sum("score"), F.sum("base_score")).first()
+    assert got[0] > 0.9 * got[1]
+
+
 def test_pipeline_stages_take_odd_rows(spark, docs, tmp_path):
     spark.createDataFrame([(i, 1, 0) for i in range(10)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, invented(7, 120)[:200])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -1,14 +1,16 @@
 """Scoring texts with a log-bilinear language model trained by noise-contrastive estimation.
 
-Word counts come from every training document. The most frequent words, one
-class for all other words and the end of a text are what the network predicts
-from the classes of the words before. Within the class of other words a word's
-share follows its count, with room for one unseen word, so the probabilities of
-all words sum to one after any context.
-
-Each task trains the network on its own documents from the same start, and the
-results are averaged by the number of positions seen. Scoring multiplies whole
-batches of contexts with all classes and normalises exactly.
+Word counts come from every training document. Every word with at least
+``LEAST_COUNT`` of them has vectors of its own, so the vocabulary grows with the
+corpus. The network predicts in two steps from the words before: first a class
+(one of the most frequent words, a group of less frequent ones, all rare words,
+or the end of the text), then the word within its group. Among the rare words a
+word's share follows its count, with room for one unseen word, so the
+probabilities of all words sum to one after any context.
+
+Each task trains the network on its own documents from the same start, and the results are averaged, each vector by how often it was
+learned from. Scoring multiplies whole batches of contexts with all classes, then
+with the words of the groups in question, and normalises exactly.
 """
 
 from __future__ import annotations
@@ -25,13 +27,16 @@ from pyspark.sql import functions as F
 from wayfarer.llm import tokens
 from wayfarer.llm.columns import staged
 
-# Words the network tells apart, size of its vectors, words of context.
+# Most frequent words, each a class of its own; size of the vectors; words of context.
 CLASSES, WIDTH, CONTEXT = 254, 16, 5
-# Words whose counts travel to every task; counts of the others are joined.
+# Words seen this often have vectors of their own.
+LEAST_COUNT = 50
+# Words whose counts travel to every task, or more if more have vectors; counts of the others are joined.
 COMMON_WORDS = 200_000
 # Every so many positions of each training document one is learned from.
 STRIDE = 8
-BATCH, NOISE = 256, 64
+# Positions of a step; noise classes for all of them together, and noise words for each.
+BATCH, NOISE, GROUP_NOISE = 1024, 64, 8
 
 
 @dataclass
@@ -46,8 +51,8 @@ class Counts:
 
     @property
     def n_classes(self) -> int:
-        """Predicted classes: frequent words, other words, end of text."""
-        return min(CLASSES, len(self.words)) + 2
+        """What the network tells apart: words with vectors, other words, end of text."""
+        return max(min(CLASSES, len(self.words)), int((self.counts >= LEAST_COUNT).sum())) + 2
 
     @property
     def other(self) -> int:
@@ -74,18 +79,18 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def summarise(counts: DataFrame, n_docs: int) -> Counts:
-    """The frequent words, as many whole frequency levels as fit in ``COMMON_WORDS``, and totals."""
+    """The frequent words, as many whole frequency levels as fit in ``COMMON_WORDS`` or have vectors, and totals."""
     level = F.floor(F.log2("n") * 16).cast("int")
-    least, room = 2**31 - 1, COMMON_WORDS
+    least, room = int(np.log2(LEAST_COUNT) * 16), COMMON_WORDS
     for r in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect(), reverse=True):
         room -= r["n"]
         if room < 0:
             break
-        least = r["level"]
-    common = sorted(counts.where(level >= least).collect(), key=lambda r: (-r["n"], r["word"]))
+        least = min(least, r["level"])
+    common = counts.where(level >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    return Counts(pa.array([r["word"] for r in common], pa.string()), np.array([r["n"] for r in common], np.int64),
-                  n_docs, total + n_docs, distinct + bool(n_docs))
+    return Counts(common["word"].combine_chunks().cast(pa.string()), common["n"].to_numpy(), n_docs,
+                  total + n_docs, distinct + bool(n_docs))
 
 
 def _encoded(texts: pa.Array, counts: Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
@@ -101,109 +106,151 @@ def _encoded(texts: pa.Array, counts: Counts) -> tuple[np.ndarray, np.ndarray, n
 def _contexts(classes: np.ndarray, starts: np.ndarray, start_class: int) -> np.ndarray:
     """For each of the ``CONTEXT`` tokens before a position its class (a row each); ``start_class`` before the text."""
     place = np.arange(len(classes), dtype=np.int32) - np.repeat(starts[:-1], np.diff(starts)).astype(np.int32)
-    out = np.full((CONTEXT, len(classes)), start_class, np.int16)
+    out = np.full((CONTEXT, len(classes)), start_class, np.int32)
     for back in range(1, CONTEXT + 1):
-        np.copyto(out[back - 1, back:], classes[:-back].astype(np.int16), where=place[back:] >= back)
+        np.copyto(out[back - 1, back:], classes[:-back].astype(np.int32), where=place[back:] >= back)
     return out
 
 
 class Network:
-    """Scores of all classes: a weighted sum of context vectors times class vectors, plus a bias."""
+    """Scores of classes and of words in groups: a weighted sum of context vectors times their vectors, plus a bias."""
 
     def __init__(self, counts: Counts, seed: int = 5):
         n, random = counts.n_classes, np.random.default_rng(seed)
         share = (counts.class_counts() + 1) / (counts.class_counts() + 1).sum()
-        self.noise = share
+        # Words beyond the most frequent ones form groups of about equal size, by frequency.
+        self.head, self.n_words = min(CLASSES, n - 2), max(0, n - 2 - CLASSES)
+        self.size = max(1, int(np.ceil(self.n_words ** 0.5)))
+        self.noise = np.bincount(self.classes_of(np.arange(n)), share)
+        words = share[self.head:self.head + self.n_words]
+        within = words / self.noise[self.classes_of(np.arange(self.n_words) + self.head)]
         self.parts = [
             random.normal(0, 0.1, (n + 1, WIDTH)).astype(np.float32),  # context vectors, the last for text starts
             np.ones((CONTEXT, WIDTH), np.float32) / CONTEXT ** 0.5,
-            np.zeros((n, WIDTH), np.float32),
-            np.log(share).astype(np.float32)]
+            # Vectors of classes and of words in groups, with the bias as last column.
+            np.hstack([np.zeros((len(self.noise), WIDTH)), np.log(self.noise)[:, None]]).astype(np.float32),
+            np.hstack([np.zeros((self.n_words, WIDTH)), np.log(within)[:, None]]).astype(np.float32)]
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in self.parts])
-
-    def load(self, values: np.ndarray) -> None:
-        edges = np.cumsum([p.size for p in self.parts])[:-1]
-        self.parts = [v.reshape(p.shape).astype(np.float32) for v, p in zip(np.split(values, edges), self.parts)]
+    def classes_of(self, targets: np.ndarray) -> np.ndarray:
+        """The class of each word: its own, its group, other words or the end."""
+        groups = -(-self.n_words // self.size)
+        return np.where(targets < self.head, targets, np.where(
+            targets < self.head + self.n_words, self.head + (targets - self.head) // self.size, targets - self.n_words + groups))
 
     def hidden(self, contexts: np.ndarray) -> np.ndarray:
-        vectors, weights, _, _ = self.parts
-        return sum(np.take(vectors * weight, row, axis=0) for weight, row in zip(weights, contexts))
-
-    def learn(self, contexts: np.ndarray, targets: np.ndarray, random: np.random.Generator, sums: list, rate: float = 0.1) -> None:
-        """One step: tell the true next classes from ``NOISE`` classes drawn by their frequency (Adagrad)."""
-        vectors, weights, classes, bias = self.parts
-        drawn = random.choice(len(bias), NOISE, p=self.noise)
-        hidden = self.hidden(contexts)
+        """Weighted sum of the context vectors, and a one for the bias."""
+        out = np.ones((contexts.shape[1], WIDTH + 1), np.float32)
+        out[:, :-1] = sum(np.take(self.parts[0], row, axis=0) * weight for weight, row in zip(self.parts[1], contexts))
+        return out
+
+    def learn(self, contexts: np.ndarray, targets: np.ndarray, random: np.random.Generator, sums: list, seen: list, rate: float = 0.1) -> None:
+        """One step: tell the true next classes and words from ones drawn at random (Adagrad).
+
+        Noise classes are drawn by frequency, noise words evenly from the group of the true word.
+        """
+        vectors, weights, classes, words = self.parts
+        own, hidden = self.classes_of(targets), self.hidden(contexts)
+        drawn = random.choice(len(classes), NOISE, p=self.noise)
         odds = np.log(NOISE * self.noise).astype(np.float32)
-        squash = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-        true = squash((hidden * classes[targets]).sum(axis=1) + bias[targets] - odds[targets]) - 1
-        false = squash(hidden @ classes[drawn].T + bias[drawn] - odds[drawn])
-        back = true[:, None] * classes[targets] + false @ classes[drawn]
-        slopes = [np.zeros_like(vectors), np.zeros_like(weights),
-                  _summed(targets, true[:, None] * hidden, len(bias)) + _summed(drawn, false.T @ hidden, len(bias)),
-                  (np.bincount(targets, true, len(bias)) + np.bincount(drawn, false.sum(axis=0), len(bias))).astype(np.float32)]
-        for c, row in enumerate(contexts):
-            slopes[0] += _summed(row, back * weights[c], len(vectors))
-            slopes[1][c] = (back * vectors[row]).sum(axis=0)
-        for part, slope, total in zip(self.parts, slopes, sums):
-            slope /= len(targets)
-            total += slope * slope
-            part -= rate * slope / (np.sqrt(total) + 1e-4)
-
-    def log10(self, contexts: np.ndarray, targets: np.ndarray, batch: int = 1024) -> np.ndarray:
-        """Normalised log10 probability of each target class after its context."""
-        _, _, classes, bias = self.parts
-        turned, ones = np.ascontiguousarray(np.vstack([classes.T, bias])), np.ones(len(bias), np.float32)
-        out = np.empty(len(targets))
-        scores = np.empty((batch, len(bias)), np.float32)
-        for i in range(0, len(targets), batch):
-            hidden = self.hidden(contexts[:, i:i + batch])
-            n = len(hidden)
-            np.matmul(np.hstack([hidden, np.ones((n, 1), np.float32)]), turned, out=scores[:n])
-            own = scores[np.arange(n), targets[i:i + n]].astype(np.float64)
-            top = max(0.0, float(scores[:n].max()) - 60) if np.abs(hidden).max() > 60 else 0.0  # keeps exp() finite
-            if top:
-                scores[:n] -= top
-            np.exp(scores[:n], out=scores[:n])
-            out[i:i + n] = own - top - np.log(np.maximum(scores[:n] @ ones, 1e-37))
+        true = _squashed((hidden * classes[own]).sum(axis=1) - odds[own]) - 1
+        false = _squashed(hidden @ classes[drawn].T - odds[drawn])
+        back = true[:, None] * classes[own] + false @ classes[drawn]
+        steps = [(2, np.concatenate([own, drawn]), np.concatenate([true[:, None] * hidden, false.T @ hidden]))]
+
+        grouped = np.flatnonzero((targets >= self.head) & (targets < self.head + self.n_words))
+        if len(grouped):
+            word, inner = targets[grouped] - self.head, hidden[grouped]
+            first = word // self.size * self.size
+            size = np.minimum(self.size, self.n_words - first)
+            tried = np.column_stack([word, first[:, None] + (random.random((len(word), GROUP_NOISE)) * size[:, None]).astype(np.int64)])
+            found = words[tried]
+            error = _squashed(np.matmul(found, inner[:, :, None])[:, :, 0] - np.log(GROUP_NOISE / size).astype(np.float32)[:, None])
+            error[:, 0] -= 1
+            back[grouped] += np.matmul(error[:, None, :], found)[:, 0]
+            steps.append((3, tried.ravel(), (error[:, :, None] * inner[:, None, :]).reshape(-1, WIDTH + 1)))
+        back = back[:, :-1]
+        steps.append((0, contexts.ravel(), (back * weights[:, None, :]).reshape(-1, WIDTH)))
+        steps.append((1, np.arange(CONTEXT), np.array([(back * vectors[row]).sum(axis=0) for row in contexts])))
+        for part, rows, slopes in steps:
+            rows, at, times = np.unique(rows, return_inverse=True, return_counts=True)
+            slope = _summed(at, slopes, len(rows))
+            sums[part][rows] += slope * slope
+            seen[part][rows] += times
+            self.parts[part][rows] -= rate * slope / np.sqrt(sums[part][rows])
+
+    def log10(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Normalised log10 probability of each target after its context."""
+        hidden = self.hidden(contexts)
+        out = _log_share(hidden, self.parts[2], self.classes_of(targets))
+        grouped = np.flatnonzero((targets >= self.head) & (targets < self.head + self.n_words))
+        word = targets[grouped] - self.head
+        order = np.argsort(word // self.size, kind="stable")
+        edges = np.searchsorted(word[order] // self.size, np.arange(-(-self.n_words // self.size) + 1))
+        for group in np.flatnonzero(np.diff(edges)):
+            at = order[edges[group]:edges[group + 1]]
+            first = group * self.size
+            out[grouped[at]] += _log_share(hidden[grouped[at]], self.parts[3][first:first + self.size], word[at] - first)
         return out / np.log(10)
 
 
+def _squashed(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def _log_share(hidden: np.ndarray, rows: np.ndarray, own: np.ndarray, batch: int = 1024) -> np.ndarray:
+    """Log of the share that each one's ``own`` row has among all ``rows``."""
+    out, turned = np.empty(len(own)), np.ascontiguousarray(rows.T)
+    for i in range(0, len(own), batch):
+        scores = hidden[i:i + batch] @ turned
+        scores -= scores.max(axis=1, keepdims=True)  # keeps exp() finite
+        mine = scores[np.arange(len(scores)), own[i:i + batch]].astype(np.float64)
+        out[i:i + batch] = mine - np.log(np.exp(scores, out=scores).sum(axis=1))
+    return out
+
+
 def _summed(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """Sum of the ``values`` that belong to each of ``n`` rows."""
     at = rows[:, None].astype(np.int64) * values.shape[1] + np.arange(values.shape[1])
     return np.bincount(at.ravel(), values.ravel(), n * values.shape[1]).reshape(n, -1).astype(np.float32)
 
 
-def train(docs: DataFrame, counts: Counts) -> Network:
-    """Train on every document of ``docs``, in parallel, and average."""
+def learned_vectors(docs: DataFrame, counts: Counts) -> DataFrame:
+    """What each task learns from its texts: ``part`` and ``row`` of a vector, its ``n`` uses and values."""
+    names = [f"v{i}" for i in range(WIDTH + 1)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, random, seen = Network(counts), np.random.default_rng(3), 0
-        sums = [np.zeros_like(p) for p in net.parts]
+        net, random = Network(counts), np.random.default_rng(3)
+        sums = [np.full_like(p, 0.1) for p in net.parts]
+        seen = [np.zeros(len(p), np.int64) for p in net.parts]
         for batch in tokens.slices(batches):
             classes, starts, *_ = _encoded(batch.column("text"), counts)
-            # One position of each stretch of STRIDE tokens, in random order.
-            at = np.arange(0, len(classes), STRIDE)
-            at = random.permutation(np.minimum(at + random.integers(0, STRIDE, len(at)), len(classes) - 1))
             contexts = _contexts(classes, starts, counts.n_classes)
-            for part in np.array_split(at, max(1, len(at) // BATCH)):
+            at = np.arange(0, len(classes), STRIDE)
+            at = np.minimum(at + random.integers(0, STRIDE, len(at)), len(classes) - 1)
+            for part in np.array_split(random.permutation(at), max(1, len(at) // BATCH)):
                 if len(part):
-                    net.learn(contexts[:, part], classes[part], random, sums)
-                    seen += len(part)
-        values = net.flat().astype(np.float64)
-        if seen:
+                    net.learn(contexts[:, part], classes[part], random, sums, seen)
+        for part, (values, times) in enumerate(zip(net.parts, seen)):
+            rows = np.flatnonzero(times)
+            columns = [values[rows, i] if i < values.shape[1] else np.zeros(len(rows), np.float32) for i in range(WIDTH + 1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(values))), pa.array(values * seen), pa.array(np.full(len(values), seen))], ["i", "v", "n"])
-
-    net = Network(counts)
-    found = docs.select("text").mapInArrow(run, "i long, v double, n long").groupBy("i").agg(
-        (F.sum("v") / F.sum("n")).alias("v")).collect()  # as many rows as the network has parameters
-    if found:
-        values = net.flat()
-        values[[r["i"] for r in found]] = [r["v"] for r in found]
-        net.load(values)
+                [pa.array(np.full(len(rows), part, np.int32)), pa.array(rows.astype(np.int32)), pa.array(times[rows]), *map(pa.array, columns)],
+                ["part", "row", "n", *names])
+
+    # One network per core: what they send grows with the vocabulary, not with the number of files.
+    return docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+        run, "part int, row int, n long, " + ", ".join(f"{n} float" for n in names))
+
+
+def train(docs: DataFrame, counts: Counts) -> Network:
+    """Train on every document of ``docs``, in parallel, and average."""
+    net, names = Network(counts), [f"v{i}" for i in range(WIDTH + 1)]
+    found = learned_vectors(docs, counts).groupBy("part", "row").agg(
+        *[(F.sum(F.col(n) * F.col("n")) / F.sum("n")).cast("float").alias(n) for n in names]).toArrow()  # a row per vector
+    part, row = found["part"].to_numpy(), found["row"].to_numpy()
+    values = np.column_stack([found[n].to_numpy() for n in names])
+    for i, own in enumerate(net.parts):
+        own[row[part == i]] = values[part == i, :own.shape[1]]
     return net
 
 
