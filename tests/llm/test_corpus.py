@@ -291,6 +291,12 @@ def test_less_frequent_words_are_predicted_from_context(spark):
     assert got[0] > 0.9 * got[1]
 
 
+def test_network_learns_from_every_position(spark, docs):
+    counts = language_model.summarise(language_model.count_words(docs), docs.count())
+    uses = language_model.learned_vectors(docs, counts).where("part = 0").agg(F.sum("n")).first()[0]
+    assert uses == language_model.CONTEXT * counts.total
+
+
 def test_pipeline_stages_take_odd_rows(spark, docs, tmp_path):
     spark.createDataFrame([(i, 1, 0) for i in range(10)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, invented(7, 120)[:200])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -8,7 +8,8 @@ or the end of the text), then the word within its group. Among the rare words a
 word's share follows its count, with room for one unseen word, so the
 probabilities of all words sum to one after any context.
 
-Each task trains the network on its own documents from the same start, and the results are averaged, each vector by how often it was
+Each task trains the network on every position of its own documents from the
+same start, and the results are averaged, each vector by how often it was
 learned from. Scoring multiplies whole batches of contexts with all classes, then
 with the words of the groups in question, and normalises exactly.
 """
@@ -33,8 +34,6 @@ CLASSES, WIDTH, CONTEXT = 254, 16, 5
 LEAST_COUNT = 50
 # Words whose counts travel to every task, or more if more have vectors; counts of the others are joined.
 COMMON_WORDS = 200_000
-# Every so many positions of each training document one is learned from.
-STRIDE = 8
 # Positions of a step; noise classes for all of them together, and noise words for each.
 BATCH, NOISE, GROUP_NOISE = 1024, 64, 8
 
@@ -215,7 +214,7 @@ def _summed(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 
 def learned_vectors(docs: DataFrame, counts: Counts) -> DataFrame:
-    """What each task learns from its texts: ``part`` and ``row`` of a vector, its ``n`` uses and values."""
+    """What each task learns from every position of its texts: ``part`` and ``row`` of a vector, its ``n`` uses and values."""
     names = [f"v{i}" for i in range(WIDTH + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,9 +224,7 @@ def learned_vectors(docs: DataFrame, counts: Counts) -> DataFrame:
         for batch in tokens.slices(batches):
             classes, starts, *_ = _encoded(batch.column("text"), counts)
             contexts = _contexts(classes, starts, counts.n_classes)
-            at = np.arange(0, len(classes), STRIDE)
-            at = np.minimum(at + random.integers(0, STRIDE, len(at)), len(classes) - 1)
-            for part in np.array_split(random.permutation(at), max(1, len(at) // BATCH)):
+            for part in np.array_split(random.permutation(len(classes)), max(1, len(classes) // BATCH)):
                 if len(part):
                     net.learn(contexts[:, part], classes[part], random, sums, seen)
         for part, (values, times) in enumerate(zip(net.parts, seen)):
