@@ -258,6 +258,15 @@ def test_classifier_on_held_out_rows(spark, docs):
     assert classifier.fit(docs, labels.limit(0))[1].probability(np.zeros((1, 2 * classifier.DIMENSIONS + 1)))[0] == 0.5
 
 
+def test_classifier_tells_vocabularies_apart(spark):
+    r = random.Random(3)
+    vocabularies = [invented(seed, 2000).split() for seed in (71, 72)]  # made-up words, all in small letters
+    made = spark.createDataFrame([(i, " ".join(r.choices(vocabularies[i % 2], k=60))) for i in range(900)], "doc_id long, text string")
+    vectors, network = classifier.fit(made, spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, quality int"))
+    got = classifier.score(made, vectors, network).where("doc_id >= 600").collect()
+    assert sum((r["score"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in got) > 0.97 * len(got)
+
+
 def test_language_model(spark, docs, empty):
     r = random.Random(4)
     pairs = [("red", "apple"), ("blue", "sky"), ("green", "tree"), ("old", "house")]

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from wayfarer.llm import tokens
 
-# Words share this many vectors by hash, spellings as many of their own; both bound the model, not the corpus.
-ROWS, DIMENSIONS, NONZERO = 4096, 32, 2
-REPEAT = 2 * ROWS
+# Vectors that words and spellings get by hash; both bound the model, not the corpus.
+WORD_ROWS, SPELLING_ROWS, DIMENSIONS, NONZERO = 2**18, 4096, 32, 2
+REPEAT = WORD_ROWS + SPELLING_ROWS
 MAX_LABELLED = 20_000
 
 
@@ -36,7 +36,7 @@ SIGNS[ord("0"):ord("9") + 1] = ord("0")
 
 
 def _spellings(distinct: pa.Array) -> np.ndarray:
-    """A row number in ``ROWS`` to ``2 * ROWS`` for the spelling of each distinct word.
+    """A row number from ``WORD_ROWS`` up to ``REPEAT`` for the spelling of each distinct word.
 
     A spelling is the word's signs, with up to two capitals in a row and one of any other sign.
     """
@@ -50,7 +50,7 @@ def _spellings(distinct: pa.Array) -> np.ndarray:
     place -= np.repeat(place[starts], np.diff(np.append(starts, len(signs))))
     first = np.flatnonzero(kept)
     own = np.searchsorted(first, starts)
-    return (tokens.hashed_letters(signs[first], own, place[first]) % np.uint64(ROWS)).astype(np.int64) + ROWS
+    return (tokens.hashed_letters(signs[first], own, place[first]) % np.uint64(SPELLING_ROWS)).astype(np.int64) + WORD_ROWS
 
 
 def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,7 +59,7 @@ def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes, distinct = tokens.coded(words)
     if not len(codes):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), starts
-    word = (tokens.distinct_hashes(distinct) % np.uint64(ROWS)).astype(np.int64)[codes]
+    word = (tokens.distinct_hashes(distinct) % np.uint64(WORD_ROWS)).astype(np.int64)[codes]
     spelling = _spellings(distinct)[codes]
     again = np.concatenate([[False], codes[1:] == codes[:-1]])
     again[starts[:-1][starts[:-1] < len(codes)]] = False
@@ -75,6 +75,7 @@ def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """Vectors of all rows, summed over the neighbours of every word of ``docs`` and scaled to length 1.
 
+    Words sum the index vectors of the words beside them, spellings those of the spellings.
     Each task sums its own rows; the sums have a fixed size, whatever the corpus.
     """
     names = [f"v{i}" for i in range(DIMENSIONS)]
@@ -90,20 +91,22 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
             inner = starts[1:-1]
             same[inner[(inner > 0) & (inner < len(word))] - 1] = False
             left, right = np.flatnonzero(same), np.flatnonzero(same) + 1
-            for rows, near in ((word, spelling), (spelling, spelling)):
+            for rows in (word, spelling):
                 for a, b in ((left, right), (right, left)):
                     for k in range(NONZERO):
-                        total += np.bincount(
-                            rows[a] * DIMENSIONS + dims[near[b], k], signs[near[b], k], minlength=len(total))
+                        np.add.at(total, rows[a] * DIMENSIONS + dims[rows[b], k], signs[rows[b], k])
         full = total.reshape(-1, DIMENSIONS)
         used = np.flatnonzero(full.any(axis=1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used), *[pa.array(full[used, i]) for i in range(DIMENSIONS)]], ["row", *names])
+            [pa.array(used), *[pa.array(full[used, i].astype(np.float32)) for i in range(DIMENSIONS)]], ["row", *names])
 
-    parts = docs.select("text").mapInArrow(run, "row long, " + ", ".join(f"{n} double" for n in names))
+    # One table of sums per core, however many files there are.
+    parts = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+        run, "row long, " + ", ".join(f"{n} float" for n in names))
     vectors = np.zeros((REPEAT + 1, DIMENSIONS))
-    for r in parts.groupBy("row").agg(*[F.sum(n) for n in names]).collect():  # at most REPEAT + 1 rows
-        vectors[r[0]] = r[1:]
+    found = parts.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toArrow()  # at most REPEAT + 1 rows
+    for i, n in enumerate(names):
+        vectors[found["row"].to_numpy(), i] = found[n].to_numpy()
     dims, signs = _index_vectors()
     for k in range(NONZERO):  # a row's own index vector keeps rare rows apart
         vectors[np.arange(REPEAT + 1), dims[:, k]] += signs[:, k]
