@@ -199,6 +199,11 @@ def test_mix_meets_its_targets(spark, empty):
     assert mixing.mix(empty, mixing.cyclic_weights()).count() == 0
 
 
+def test_equal_sources_share_the_whole_corpus(spark):
+    sources = spark.createDataFrame([(i, 1.0, 100) for i in range(4)], "party long, weight double, source_size long")
+    assert [r["target"] for r in mixing.source_targets(sources).collect()] == [100] * 4
+
+
 def test_apportionment_by_highest_quotients(spark):
     weights = [5300, 2400, 2300, 10, 10, 1]
     parties = spark.createDataFrame([(i, float(w), 100) for i, w in enumerate(weights)], "party long, weight double, seats long")

@@ -62,7 +62,7 @@ def source_targets(sources: DataFrame, max_repeats: int = 3) -> DataFrame:
         F.sum("weight").over(after))
     levels = sources.withColumn("_ratio", ratio).withColumn("_level", level)
     # The first source that the level doesn't fill sets the level for all that follow.
-    found = F.min(F.when(F.col("_level") < F.col("_ratio"), F.struct("_ratio", "_level"))).over(every)["_level"]
+    found = F.min(F.when(F.col("_level") < F.col("_ratio"), F.struct("_ratio", "party", "_level"))).over(every)["_level"]
     return levels.withColumn("_found", found).select(
         *sources.columns,
         F.least(F.coalesce(F.col("_found") * F.col("weight"), F.col("source_size") * float(max_repeats)),
