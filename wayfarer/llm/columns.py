@@ -27,12 +27,14 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
     """Write ``df`` as a table in the session's shared folder and read it back.
 
+    With ``partition``, the rows of each of its values lie in a folder of their own.
+
     Cuts the lineage: a lost executor costs a read of the table, not a
     recomputation of everything before it.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    (df.write.partitionBy(partition) if partition else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,11 +7,13 @@ returns one small row per document, page or match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import classifier, decontamination, language_model, line_dedup, mixing, passages, quality_rules, simhash, url_rules, warc
-from wayfarer.llm.columns import staged
+from wayfarer.llm import (
+    classifier, decontamination, fill_middle, filter_audit, language_id, language_model, line_dedup, mixing, passages,
+    quality_rules, simhash, url_rules, warc)
+from wayfarer.llm.columns import staged, words
 
 URL_RULES = (
     ("allow", "com/"),
@@ -99,3 +101,49 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has in nearly the same words."""
     return passages.repeated_passages(table(spark, folder, "documents")).select(
         "doc_id", "first_word", "n_words", "other_id", "other_first_word", "other_n_words", "similarity")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, judged by its text alone.
+
+    Every fourth document (by a checksum of its id) is held out of the training.
+    """
+    docs = table(spark, folder, "documents")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    filters = language_id.fit(docs.where(~held))
+    return language_id.identify(docs, filters).select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def rearranged_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with checksums of the new and the restored text."""
+    made = fill_middle.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    original = fill_middle.restored(F.col("text"), F.col("form"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(original, 256).alias("restored_sha256"))
+
+
+def filter_checks() -> dict[str, Column]:
+    """Checks of a text, each true for texts that fail it: A short, B repetitive, C capitals, D symbols."""
+    text = F.coalesce("text", F.lit(""))
+    found = words(text)
+    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
+    return {
+        "A": F.size(found) < 50,
+        "B": 100 * F.size(F.array_distinct(found)) < 65 * F.size(found),
+        "C": 100 * capitals > 5 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source's documents, in every order they can be applied in.
+
+    Four check the text (see :func:`filter_checks`); the fifth, E, removes
+    documents whose text one with a smaller id has too.
+    """
+    checks = filter_checks()
+    rows = filter_audit.numbered(table(spark, folder, "documents"), F.col("source"), checks)
+    filters = [*checks, "E"]
+    failing = filter_audit.failing_ids(rows, {"E": filter_audit.later_copies(rows)}, filters)
+    return filter_audit.audit(rows, failing, table(spark, folder, "labels"), filters)
