@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("reservations", "zip_centroids", "facilities", "us_states", "organizations")
+TABLES = ("reservations", "zip_centroids", "facilities", "us_states", "organizations", "reservation_customers")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

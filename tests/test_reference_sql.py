@@ -54,6 +54,8 @@ JOBS = {
     "stay_by_facility_type": analyses.stay_by_facility_type,
     "reservations_by_agency": analyses.reservations_by_agency,
     "facility_location_mismatch": analyses.facility_location_mismatch,
+    "returning_customers": analyses.returning_customers,
+    "nightly_occupancy": analyses.nightly_occupancy,
     "paid_per_night_by_facility_type": analyses.paid_per_night_by_facility_type,
     "party_size_by_distance_band": analyses.party_size_by_distance_band,
     "combine_yearly_exports": quality.combine_yearly_exports,
@@ -66,6 +68,7 @@ JOBS = {
     "table_preview": quality.table_preview,
     "cleaning_retention": quality.cleaning_retention,
     "rejected_reservations": quality.rejected_reservations,
+    "reexport_changes": quality.reexport_changes,
     "load_facility_dimension": quality.load_facility_dimension,
     "table_inventory": quality.table_inventory,
 }

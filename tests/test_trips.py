@@ -8,6 +8,7 @@ import random
 import pytest
 
 from wayfarer.functions.geodesic import vincenty_miles_py
+from wayfarer.operators import trips
 from wayfarer.operators.trips import trip_legs, trip_summary
 
 SCHEMA = ("HistoricalReservationID long, Year int, FacilityID int, StartDate date, EndDate date, "
@@ -55,3 +56,79 @@ def test_two_steps_order_like_one_walk(spark):
         last[owner[r[0]]] = r[4]
     got = trip_legs(spark.createDataFrame(lines, SCHEMA), spark.createDataFrame(list(owner.items()), CUSTOMERS))
     assert {r[0]: r.GapDays for r in got.collect()} == want
+
+
+@pytest.fixture(scope="module")
+def many_stays():
+    """Made-up stays: one customer has a third of them, some have no customer or no distance, and lines repeat."""
+    rnd = random.Random(12)
+    lines, owner = [], {}
+    for i in range(600):
+        start = dt.date(2014, 10, 1) + dt.timedelta(days=rnd.randint(0, 500))
+        owner[i] = 1 if i % 3 == 0 else rnd.choice([*range(2, 60), None])
+        lines.append((i, start.year + rnd.randint(0, 1), rnd.randint(1, 5), start, start + dt.timedelta(days=rnd.randint(-1, 6)),
+                      40 + rnd.random(), -110 - rnd.random(), "80301", rnd.choice([None, *[100 * rnd.random()] * 9])))
+    del owner[599]
+    return lines, owner
+
+
+def by_customer(lines, owner):
+    groups = {}
+    for r in sorted(lines, key=lambda r: (r[3], r[4], r[0])):
+        who = owner.get(r[0])
+        groups.setdefault(("nobody", r[0]) if who is None else who, []).append(r)
+    return groups
+
+
+def test_road_trips_equal_a_walk_over_each_customer(spark, many_stays):
+    lines, owner = many_stays
+    want = {}
+    for who, own in by_customer(lines, owner).items():
+        trip = []
+        for r, following in zip(own, [*own[1:], None]):
+            trip.append(r)
+            if following is None or (following[3] - r[4]).days > 1:
+                hops = [vincenty_miles_py(a[5], a[6], b[5], b[6]) for a, b in zip(trip, trip[1:])]
+                home = [s[8] for s in trip]
+                want[trip[0][0]] = (
+                    who if isinstance(who, int) else None, min(s[3] for s in trip), max(s[4] for s in trip), len(trip),
+                    len({s[2] for s in trip}), sum((s[4] - s[3]).days for s in trip),
+                    None if home[0] is None or home[-1] is None else pytest.approx(home[0] + sum(hops) + home[-1]),
+                    None if None in home else pytest.approx(2 * sum(home)))
+                trip = []
+    clean = spark.createDataFrame([*lines, *lines[:50]], SCHEMA).repartition(4)
+    legs = trip_legs(clean, spark.createDataFrame(list(owner.items()), CUSTOMERS))
+    got = {r[0]: tuple(r[1:]) for r in trips.road_trips(legs).collect()}
+    assert got == want and max(t[3] for t in got.values()) > 10
+    assert sum(t[3] for t in got.values()) == len(lines)
+    assert trips.road_trips(legs.limit(0)).count() == 0
+
+
+def test_returning_customers(spark, many_stays):
+    lines, owner = many_stays
+    seen = {}
+    for who, own in by_customer(lines, owner).items():
+        if isinstance(who, int):
+            for r in own:
+                seen.setdefault((own[0][3].year, r[3].year), []).append((who, r[8]))
+    sizes = {a: len({who for who, _ in rows}) for (a, b), rows in seen.items() if a == b}
+    want = {}
+    for (first, year), rows in seen.items():
+        miles = [m for _, m in rows if m is not None]
+        n = len({who for who, _ in rows})
+        want[first, year] = (n, pytest.approx(n / sizes[first]), pytest.approx(sum(miles) / len(miles)))
+    clean = spark.createDataFrame([*lines, *lines[:50]], SCHEMA)
+    got = trips.returning_customers(clean, spark.createDataFrame(list(owner.items()), CUSTOMERS)).collect()
+    assert {(r[0], r[1]): tuple(r[2:]) for r in got} == want and len(want) > 3
+
+
+def test_nightly_occupancy(spark, many_stays):
+    lines, _ = many_stays
+    want = {}
+    for r in lines:
+        for day in range((r[4] - r[3]).days):
+            stays, arrivals = want.get((r[2], r[3] + dt.timedelta(days=day)), (0, 0))
+            want[r[2], r[3] + dt.timedelta(days=day)] = (stays + 1, arrivals + (day == 0))
+    got = trips.nightly_occupancy(spark.createDataFrame([*lines, *lines[:50]], SCHEMA)).collect()
+    assert {(r[0], r[1]): (r[2], r[3]) for r in got} == want
+    assert sum(r[2] for r in got) == sum(max((r[4] - r[3]).days, 0) for r in lines)

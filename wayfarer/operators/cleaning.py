@@ -3,8 +3,8 @@
 The whole job is one narrow pipeline per input split: typed projection,
 required-field filter, stay length and stay filter, a broadcast hash join to
 the ZIP centroid lookup, and the geodesic distance. Nothing shuffles the fact
-rows, nothing leaves the JVM, and filters run before the join and the
-distance so dropped lines cost no trigonometry.
+rows, only coordinates leave the JVM (for the distance, in Arrow batches), and
+filters run before the join and the distance so dropped lines cost no trigonometry.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from wayfarer.functions.parsing import (
     year_of_source,
 )
 from wayfarer.schema import CLEAN_COLUMNS, EQUIPMENT, MAX_NIGHTS_EXCLUSIVE, REQUIRED, SOURCE_FILE
-from wayfarer.sources.dimensions import centroid_lookup
+from wayfarer.sources.dimensions import broadcast_if_small, centroid_lookup, facility_dimension
 
 # Reasons a line is dropped, in the order they are checked.
 REJECT_REASONS: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -144,6 +144,40 @@ def rejected(raw: DataFrame, max_nights: int = MAX_NIGHTS_EXCLUSIVE) -> DataFram
     return r.where(F.col("reason").isNotNull())
 
 
+def recovered(raw: DataFrame, centroids: DataFrame, facilities: DataFrame,
+              max_nights: int = MAX_NIGHTS_EXCLUSIVE) -> DataFrame:
+    """Lines that cleaning drops for gaps which other columns and tables can fill, cleaned with these filled.
+
+    In this order: a missing facility id comes from the third part of
+    ``CodeHierarchy`` (``|agency|unit|facility|``), a facility location with a gap
+    from the facility table, and a missing customer state from the ZIP's. The flags
+    ``FilledFacility``, ``FilledLocation`` and ``FilledState`` tell which were
+    filled. Lines still missing something stay dropped; repeats are kept.
+    """
+    id_, path = "HistoricalReservationID", "CodeHierarchy"
+    t = typed(raw, keep=(id_, path)).where(~has_required() & plausible_stay(max_nights))
+    listed_id = parse_int(F.regexp_extract(path, r"(?s)\|([^|]*)\|[^|]*$", 1))
+    t = t.withColumn("FilledFacility", F.col("FacilityID").isNull() & listed_id.isNotNull()).withColumn(
+        "FacilityID", F.coalesce("FacilityID", listed_id))
+
+    place = F.struct("FacilityLatitude", "FacilityLongitude")
+    listed = broadcast_if_small(facility_dimension(facilities).where(
+        F.col("FacilityLatitude").isNotNull() & F.col("FacilityLongitude").isNotNull()).groupBy(
+        F.col("FacilityID").alias("_listed")).agg(F.max(place).alias("_place")))
+    gap = F.col("FacilityLatitude").isNull() | F.col("FacilityLongitude").isNull()
+    t = t.join(listed, F.col("FacilityID").cast("bigint") == F.col("_listed"), "left").withColumn(
+        "FilledLocation", gap & F.col("_place").isNotNull()).withColumns({
+            c: F.when(F.col("FilledLocation"), F.col(f"_place.{c}")).otherwise(F.col(c))
+            for c in ("FacilityLatitude", "FacilityLongitude")})
+
+    states = centroid_lookup(centroids).select(F.col("zip").alias("_zip"), "zip_state")
+    t = t.join(states, F.col("CustomerZIP") == F.col("_zip"), "left").withColumn(
+        "FilledState", F.col("CustomerState").isNull() & F.col("zip_state").isNotNull()).withColumn(
+        "CustomerState", F.coalesce("CustomerState", "zip_state"))
+    whole = add_distance(geocode(t.where(has_required()), centroids))
+    return whole.select(id_, *CLEAN_COLUMNS, "FilledFacility", "FilledLocation", "FilledState")
+
+
 def retention(raw: DataFrame, max_nights: int = MAX_NIGHTS_EXCLUSIVE) -> DataFrame:
     """Lines per year before cleaning, after the required-field filter and kept.
 

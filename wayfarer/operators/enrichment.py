@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geodesic import with_geodesic_miles
+from wayfarer.operators.nearest import nearest
 from wayfarer.operators.reports import DISTANCE, NIGHTS
-from wayfarer.sources.dimensions import agency_lookup, broadcast_if_small, facility_dimension
+from wayfarer.sources.dimensions import agency_lookup, broadcast_if_small, centroid_lookup, facility_dimension
 
 
 def _facility_attributes(facilities: DataFrame, *cols: str) -> DataFrame:
@@ -100,6 +101,20 @@ def facility_location_mismatch(clean_df: DataFrame, facilities: DataFrame) -> Da
                     "MilesFromListed")
 
 
+def nearest_facility_by_zip(clean_df: DataFrame, centroids: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Per customer ZIP: reservations, their mean distance, and the nearest reservable facility with its distance.
+
+    The facility is null for a ZIP without a location. Neighbours are looked up
+    for the ZIP table, not for reservations, and joined to one row per ZIP.
+    """
+    bookable = facility_dimension(facilities).where("Reservable")
+    near = nearest(centroid_lookup(centroids), bookable,
+                   ("zip", "lat", "lng"), ("FacilityID", "FacilityLatitude", "FacilityLongitude"))
+    travelled = clean_df.groupBy("CustomerZIP").agg(F.count(F.lit(1)).alias("Reservations"), F.avg(DISTANCE).alias("AvgDistance"))
+    return travelled.join(near, travelled["CustomerZIP"] == near["key"], "left").select(
+        "CustomerZIP", "Reservations", "AvgDistance", F.col("target").alias("NearestFacilityID"), F.col("miles").alias("NearestMiles"))
+
+
 def paid_per_night_by_type(clean_df: DataFrame, facilities: DataFrame) -> DataFrame:
     """Mean amount paid per night per Year and facility type, stays of one night or more.
 

@@ -1,4 +1,4 @@
-"""Trip chaining: how far customers travel from their previous stay rather than from home.
+"""Stays, the trips that customers join them into, and how often customers return.
 
 A stay is one reservation, however many export lines repeat it. The stays of a
 customer are ordered by start date; one that starts at most ``max_gap_days``
@@ -8,6 +8,8 @@ from the previous facility. Any other leg starts at home.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ STAY_COLUMNS = ["Year", "StartDate", "EndDate", "FacilityID", "FacilityLatitude"
                 "FacilityLongitude", "CustomerZIP", "DistanceTraveled"]
 
 
-def stays(clean_df: DataFrame) -> DataFrame:
-    """One row per reservation id of the cleaned lines."""
-    last = clean_df.groupBy(ID).agg(F.max(F.struct(*STAY_COLUMNS)).alias("_last"))
+def stays(clean_df: DataFrame, columns: Sequence[str] = STAY_COLUMNS) -> DataFrame:
+    """One row per reservation id of the cleaned lines, with the leading ``STAY_COLUMNS`` given."""
+    last = clean_df.groupBy(ID).agg(F.max(F.struct(*columns)).alias("_last"))
     return last.select(ID, "_last.*")
 
 
@@ -75,3 +77,80 @@ def trip_summary(legs: DataFrame) -> DataFrame:
         F.avg("LegMiles").alias("AvgLegDistance"),
         F.avg("DistanceTraveled").alias("AvgDistanceFromHome"),
     )
+
+
+def road_trips(legs: DataFrame) -> DataFrame:
+    """Join stays into trips: one row per trip, with its route's miles and those of separate journeys from home.
+
+    ``legs`` comes from :func:`trip_legs`. A trip is a stay that continues none,
+    with all stays that continue it before the customer's next such stay; a
+    stay without a customer is a trip of its own. The route leads from home to the
+    first stay, on to each later one and home from the last. Either number of
+    miles is null if a part of it is.
+
+    A stay's trip is found as its leg is, within the day and then over one
+    row per customer and day, and trips are summed before they are shuffled, so
+    neither a customer nor a trip with a huge number of stays is held by one task.
+    """
+    begins = F.when(~F.col("Chained"), F.col(ID))
+    own = F.when(F.col("CustomerID").isNull(), F.col(ID))
+    so_far = Window.partitionBy("CustomerID", "_own", "StartDate").orderBy("EndDate", ID).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = legs.withColumn("_own", own).withColumn("_today", F.last(begins, ignorenulls=True).over(so_far))
+
+    days = legs.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID", "StartDate").agg(
+        F.max(F.when(~F.col("Chained"), F.struct("EndDate", ID))).alias("_begun"))
+    days_before = Window.partitionBy("CustomerID").orderBy("StartDate").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = days.select("CustomerID", "StartDate", F.last(f"_begun.{ID}", ignorenulls=True).over(days_before).alias("_before"))
+    joined = ranked.join(earlier, ["CustomerID", "StartDate"], "left").withColumn("TripID", F.coalesce("_today", "_before"))
+
+    home = F.col("DistanceTraveled")
+    whole = F.count(F.lit(1))
+    trips = joined.groupBy("TripID").agg(
+        F.max("CustomerID").alias("CustomerID"), F.min("StartDate").alias("StartDate"), F.max("EndDate").alias("EndDate"),
+        whole.alias("Stays"), F.count_distinct("FacilityID").alias("Facilities"),
+        F.sum(F.datediff("EndDate", "StartDate")).cast("bigint").alias("Nights"),
+        F.max(F.when(~F.col("Chained"), home)).alias("_out"),
+        F.when(F.count(F.when(F.col("Chained"), F.col("MilesFromPrevious"))) == F.count_if("Chained"),
+               F.coalesce(F.sum(F.when(F.col("Chained"), F.col("MilesFromPrevious"))), F.lit(0.0))).alias("_between"),
+        F.max(F.struct("StartDate", "EndDate", ID, home.alias("miles"))).alias("_last"),
+        F.when(F.count(home) == whole, 2 * F.sum(home)).alias("HomeMiles"))
+    return trips.select(
+        "TripID", "CustomerID", "StartDate", "EndDate", "Stays", "Facilities", "Nights",
+        (F.col("_out") + F.col("_between") + F.col("_last.miles")).alias("RouteMiles"), "HomeMiles")
+
+
+def returning_customers(clean_df: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers by the year of their first stay and each year in which they stay (again).
+
+    ``share`` is the part of all customers with that first year, and
+    ``AvgDistance`` the mean distance of the stays. Stays without a customer are left out.
+
+    A customer's stays are summed per year before the customer's years come
+    together, so that counts are exact without gathering a customer's stays.
+    """
+    known = customers.where(F.col("CustomerID").isNotNull()).select(ID, "CustomerID")
+    yearly = stays(clean_df).join(known, ID).groupBy("CustomerID", F.year("StartDate").alias("StayYear")).agg(
+        F.sum("DistanceTraveled").alias("_miles"), F.count("DistanceTraveled").alias("_measured"))
+    first = F.min("StayYear").over(Window.partitionBy("CustomerID"))
+    cohorts = yearly.withColumn("FirstYear", first).groupBy("FirstYear", "StayYear").agg(
+        F.count(F.lit(1)).alias("Customers"),
+        F.try_divide(F.sum("_miles"), F.sum("_measured")).alias("AvgDistance"))
+    everyone = F.max("Customers").over(Window.partitionBy("FirstYear"))  # all of them stay in their first year
+    return cohorts.select("FirstYear", "StayYear", "Customers", (F.col("Customers") / everyone).alias("share"), "AvgDistance")
+
+
+def nightly_occupancy(kept_lines: DataFrame) -> DataFrame:
+    """Stays at each facility on each night that is part of one, and how many of them arrive that day.
+
+    ``kept_lines`` are typed lines that pass the cleaning filters; they need no
+    distance. A stay counts from its start to the day before its end.
+
+    A stay has fewer nights than the cleaning limit, so it becomes a few rows, and
+    each task adds up its nights before they are shuffled.
+    """
+    last_night = F.date_sub("EndDate", 1)
+    nights = stays(kept_lines, STAY_COLUMNS[:4]).where(F.col("EndDate") > F.col("StartDate")).select(
+        "FacilityID", "StartDate", F.explode(F.sequence("StartDate", last_night)).alias("night"))
+    return nights.groupBy("FacilityID", "night").agg(
+        F.count(F.lit(1)).alias("Stays"), F.count_if(F.col("night") == F.col("StartDate")).alias("Arrivals"))

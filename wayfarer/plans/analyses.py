@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import enrichment, reports, stats, trends, trips
-from wayfarer.operators.cleaning import clean, drop_no_equipment
+from wayfarer.operators.cleaning import clean, drop_no_equipment, has_required, plausible_stay, typed
 from wayfarer.plans import inputs
 from wayfarer.schema import CLEAN_COLUMNS
+from wayfarer.sources.store import run_folder, write_table
 
 
 def _c(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,6 +205,12 @@ def facility_location_mismatch(spark: SparkSession, folder: str) -> DataFrame:
                                                  inputs.facilities(spark, folder))
 
 
+def nearest_facility_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each home ZIP's customers travel, and how near the closest reservable facility is."""
+    return enrichment.nearest_facility_by_zip(
+        _c(spark, folder), inputs.centroids(spark, folder), inputs.facilities(spark, folder))
+
+
 def trip_chaining(spark: SparkSession, folder: str,
                   max_gap_days: int = trips.DEFAULT_MAX_GAP_DAYS) -> DataFrame:
     """Every stay with the distance from its customer's previous stay, else from home."""
@@ -217,6 +224,29 @@ def trip_leg_summary(spark: SparkSession, folder: str,
     return trips.trip_summary(trip_chaining(spark, folder, max_gap_days))
 
 
+def road_trips(spark: SparkSession, folder: str,
+               max_gap_days: int = trips.DEFAULT_MAX_GAP_DAYS) -> DataFrame:
+    """Every trip of one or more stays, with the miles of its route and of separate journeys from home.
+
+    The legs are written once (in the session's shared folder), since the trips read them twice.
+    """
+    legs = run_folder(spark, "trip_legs")
+    write_table(trip_chaining(spark, folder, max_gap_days), legs)
+    return trips.road_trips(spark.read.parquet(legs))
+
+
+def returning_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first year and later year of stay: customers, their share of all who began that year, and mean distance."""
+    lines = clean(inputs.reservations(spark, folder), inputs.centroids(spark, folder), keep=(trips.ID,))
+    return trips.returning_customers(lines, inputs.reservation_customers(spark, folder))
+
+
+def nightly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays and arrivals at every facility on every night that someone stays there."""
+    lines = typed(inputs.reservations(spark, folder), keep=(trips.ID,)).where(has_required() & plausible_stay())
+    return trips.nightly_occupancy(lines)
+
+
 def paid_per_night_by_facility_type(spark: SparkSession, folder: str) -> DataFrame:
     """Mean amount paid per night per Year and facility type."""
     return enrichment.paid_per_night_by_type(_c(spark, folder), inputs.facilities(spark, folder))

@@ -116,6 +116,17 @@ def rejected_reservations(spark: SparkSession, folder: str, store: str | None =
     return out.select("HistoricalReservationID", "SourceFile", "Year", "reason")
 
 
+def recover_dropped_reservations(spark: SparkSession, folder: str) -> DataFrame:
+    """Dropped export lines that are whole once facility, location or state come from other columns and tables."""
+    return cleaning.recovered(inputs.reservations(spark, folder), inputs.centroids(spark, folder),
+                              inputs.facilities(spark, folder))
+
+
+def reexport_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns whose value changed between the yearly files that export the same reservation."""
+    return dedup.reexport_changes(inputs.reservations(spark, folder))
+
+
 def load_facility_dimension(spark: SparkSession, folder: str, store: str | None = None
                             ) -> DataFrame:
     """The typed facility dimension with parsed stay limits, written as a table."""
