@@ -34,6 +34,7 @@ def write_years(df: DataFrame, path: str, partition: str = "Year", rebalance: bo
     cuts large years into advisory-size pieces and merges small ones, so each
     year gets a few well-sized files.
     """
+    finish_swaps(df.sparkSession, path)
     if rebalance:
         df = df.hint("rebalance", partition)
     written = Observation()
@@ -62,13 +63,19 @@ def read_years(
 
     The partition column comes back as ``int`` and first, as it was written.
     With the ``schema`` of what was written, a store without any rows or files
-    reads as an empty table.
+    reads as an empty table. A partition that a stopped compaction has taken out
+    of its place is read from where it lies (see :func:`pending_swaps`).
     """
     if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    reader = spark.read.option("basePath", path)
-    df = (reader.schema(schema) if schema is not None else reader).parquet(path)
-    df = df.withColumn(partition, F.col(partition).cast("int"))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    waiting = {name: folder for name, folder in pending_swaps(spark, path).items() if name.startswith(f"{partition}=")}
+    parts = [reader.parquet(folder).withColumn(partition, F.lit(name.partition("=")[2])) for name, folder in waiting.items()]
+    if not waiting or stored_years(spark, path, partition) - {int(name.partition("=")[2]) for name in waiting}:
+        parts.append(reader.option("basePath", path).parquet(path))
+    df = parts[-1].withColumn(partition, F.col(partition).cast("int"))
+    for part in parts[:-1]:
+        df = df.unionByName(part.withColumn(partition, F.col(partition).cast("int")), allowMissingColumns=True)
     if years is not None:
         df = df.where(F.col(partition).isin([int(y) for y in years]))
     rest = [c for c in df.columns if c != partition]
@@ -130,11 +137,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def stored_years(spark: SparkSession, path: str, partition: str = "Year") -> set[int]:
     """Years that a store has a partition for, with or without rows."""
-    fs, p, _ = _fs(spark, path)
-    names = [st.getPath().getName().partition("=") for st in fs.listStatus(p)]
+    names = [name.partition("=") for name in [*_names(spark, path), *pending_swaps(spark, path)]]
     return {int(value) for name, _, value in names if name == partition and value.isdigit()}
 
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; nothing if it doesn't exist."""
+    fs, p, _ = _fs(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def files_in(spark: SparkSession, path: str) -> list[str]:
     """The files of a folder by name, without hidden ones; a file stands for itself."""
     fs, p, _ = _fs(spark, path)
@@ -144,6 +156,43 @@ def files_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(f) for f in found if f.getName()[0] not in "._")
 
 
+# --- swapping partitions ------------------------------------------------------
+# A partition folder can't be exchanged for another in one step. A swap first
+# moves the old folder to ``_swaps/<run>/old`` and then the new one, complete with
+# its _SUCCESS marker, from ``_swaps/<run>/new`` to its place. Stopped between the
+# two, the new folder is the partition: readers take it from there, and the next
+# writer finishes the move. Spark doesn't read folders whose names begin with "_".
+
+SWAPS = "_swaps"
+
+
+def pending_swaps(spark: SparkSession, path: str) -> dict[str, str]:
+    """Partitions (``Year=2015``) that are out of their place, with the folder that holds their rows."""
+    base, found = f"{path.rstrip('/')}/{SWAPS}", {}
+    for run in _names(spark, base):
+        new, old = _names(spark, f"{base}/{run}/new"), _names(spark, f"{base}/{run}/old")
+        for name in set(new) & set(old):
+            if not path_exists(spark, f"{path.rstrip('/')}/{name}"):
+                found[name] = f"{base}/{run}/new/{name}"
+    return found
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Move partitions that a stopped swap left out of their place back into it. For writers only."""
+    for name, folder in pending_swaps(spark, path).items():
+        move(spark, folder, f"{path.rstrip('/')}/{name}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; its new parent is made if needed, and the target must not exist."""
+    fs, p, jvm = _fs(spark, target)
+    if fs.exists(p):
+        raise FileExistsError(target)
+    fs.mkdirs(p.getParent())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(source), p):
+        raise OSError(f"could not move {source} to {target}")
+
+
 # --- versioned tables ---------------------------------------------------------
 # A keyed table that is rewritten as a whole (a merge) cannot overwrite the
 # files it is reading. Each merge therefore writes a new version folder

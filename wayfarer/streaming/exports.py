@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wayfarer.functions.parsing import parse_date, year_of_source
 from wayfarer.operators import cleaning
 from wayfarer.schema import EXPORT_COLUMNS, RAW_SCHEMA, SOURCE_FILE, TEXT_SCHEMA
+from wayfarer.sources.store import finish_swaps
 
 
 def read_export_stream(
@@ -95,6 +96,7 @@ def append_years(lines: DataFrame, rows_of: Callable[[DataFrame], DataFrame], pa
     so a repeated micro-batch adds nothing twice. Each year reads only its own
     export files' lines; a batch rerun of a year replaces the added rows too.
     """
+    finish_swaps(lines.sparkSession, path)
     year = year_of_source(SOURCE_FILE)
     for (value,) in lines.select(year).distinct().collect():  # one row a year
         part = "__HIVE_DEFAULT_PARTITION__" if value is None else value
