@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfarer.operators.combine import stack_results, union_all
-from wayfarer.schema import EXPORT_COLUMNS
+from wayfarer.plans import yearly
+from wayfarer.schema import EXPORT_COLUMNS, USED_COLUMNS
 from wayfarer.sources.exports import (
     ExportLayoutError,
     conform,
@@ -18,6 +19,7 @@ from wayfarer.sources.exports import (
     stack_exports,
     with_year,
 )
+from wayfarer.sources.store import read_years
 
 
 def write_csv(folder, name, columns, rows, encoding="utf-8"):
@@ -54,6 +56,34 @@ def test_latin1_export(spark):
     assert df.first().Park == "Cañon Campground"
 
 
+def test_folder_of_csv_exports_becomes_a_cleaned_table(spark, tmp_path):
+    # Made-up lines with awkward text; the files differ in encoding and in the columns they have.
+    whole = {"OrderNumber": 'a "quoted", \\ n', "FacilityID": "7", "FacilityLongitude": "0", "FacilityLatitude": "0", "CustomerZIP": "10001",
+             "CustomerState": "NY", "StartDate": "2015-07-01", "EndDate": "2015-07-02", "UseType": "Ñandú é"}
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    write_csv(folder, "2014.csv", [*reversed(EXPORT_COLUMNS), "Added"], [whole, whole, whole | {"CustomerState": ""}])
+    write_csv(folder, "2015.csv", USED_COLUMNS, [whole], encoding="latin-1")
+    write_csv(folder, "2016.csv", USED_COLUMNS, [whole | {"UseType": "日本"}])
+    write_csv(folder, "2017.csv", USED_COLUMNS, [])
+    centroids = spark.createDataFrame([("10001", "NY", 0.0, 1.0)], "zip string, state string, lat double, lng double")
+
+    lines = f"{tmp_path}/lines"
+    every = yearly.clean_csv_exports(spark, str(folder), centroids, lines_store=lines, view="stays")
+    want = [(2014, whole["OrderNumber"], "Ñandú é")] * 2 + [(2015, whole["OrderNumber"], "Ñandú é"), (2016, whole["OrderNumber"], "日本")]
+    got = every.select("Year", "OrderNumber", "UseType")
+    assert sorted(map(tuple, got.collect())) == want
+    assert sorted(map(tuple, spark.sql("SELECT Year, OrderNumber, UseType FROM stays").collect())) == want
+    assert read_years(spark, lines).count() == 5
+    alone = [yearly.clean_csv_exports(spark, str(folder), centroids, files=[f"{y}.csv"]) for y in (2014, 2015, 2016, 2017)]
+    assert sorted(row for df in alone for row in map(str, df.collect())) == sorted(map(str, every.collect()))
+    with pytest.raises(FileNotFoundError):
+        yearly.clean_csv_exports(spark, str(folder), centroids, files=["2014.csv", "2020.csv"])
+    write_csv(folder, "2018.csv", USED_COLUMNS[1:], [whole])
+    with pytest.raises(ExportLayoutError):
+        yearly.clean_csv_exports(spark, str(folder), centroids)
+
+
 def test_missing_column_fails(spark):
     df = spark.createDataFrame([(1, "x")], "HistoricalReservationID bigint, OrderNumber string")
     with pytest.raises(ExportLayoutError):

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from wayfarer.operators import reports
 from wayfarer.operators.cleaning import clean, rejected
 from wayfarer.plans import inputs
-from wayfarer.schema import SOURCE_FILE
-from wayfarer.sources.store import read_years, run_folder, write_table, write_years
+from wayfarer.schema import SOURCE_FILE, USED_COLUMNS
+from wayfarer.sources.exports import read_export_csv, with_year
+from wayfarer.sources.store import files_in, read_years, run_folder, write_table, write_years
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -141,6 +142,34 @@ def clean_reservations(spark: SparkSession, folder: str, years: Sequence[int] |
     return read_years(spark, path, schema=result.schema)
 
 
+def clean_csv_exports(spark: SparkSession, exports: str, centroids: DataFrame, files: Sequence[str] | None = None,
+                      store: str | None = None, lines_store: str | None = None, view: str | None = None) -> DataFrame:
+    """Clean a folder of yearly CSV exports, or chosen files of it, into the Year-partitioned cleaned table.
+
+    Each file's columns are matched by its own header; a file needs those
+    that cleaning uses. The lines are stored first, as text and with their Year,
+    so the CSV files are parsed once and the table of lines serves other jobs too.
+    With ``view``, SQL users of the session find the cleaned table under that name.
+
+    A chosen file that doesn't exist is an error. Years whose files aren't chosen
+    keep what the stores hold for them.
+    """
+    base = exports.rstrip("/")
+    lines = with_year(read_export_csv(spark, base if files is None else [f"{base}/{f}" for f in files], required=USED_COLUMNS))
+    names = files_in(spark, base) if files is None else files
+    covered = {int(year) for year in (name.rsplit("/", 1)[-1][:4] for name in names) if year.isdigit()}
+    kept = lines_store or run_folder(spark, "export_lines")
+    write_years(lines, kept, years=covered)
+    stored = read_years(spark, kept, sorted(covered), schema=lines.schema)
+    result = clean(stored, centroids)
+    path = store or run_folder(spark, "cleaned")
+    write_years(result, path, years=covered)
+    table = read_years(spark, path, schema=result.schema)
+    if view:
+        table.createOrReplaceTempView(view)
+    return table
+
+
 def distance_by_customer_state(spark: SparkSession, folder: str,
                                years: Sequence[int] | None = None,
                                store: str | None = None) -> DataFrame:

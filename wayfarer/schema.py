@@ -66,6 +66,12 @@ REQUIRED: tuple[str, ...] = (
 # Stays of this many nights or more are treated as implausible and dropped.
 MAX_NIGHTS_EXCLUSIVE = 17
 
+# Export columns that cleaning reads.
+USED_COLUMNS: tuple[str, ...] = (
+    "OrderNumber", "UseType", "FacilityID", "FacilityZIP", "FacilityState", "FacilityLongitude", "FacilityLatitude",
+    "CustomerZIP", "CustomerState", "TotalPaid", "StartDate", "EndDate", "NumberOfPeople", *EQUIPMENT,
+)
+
 # Columns of the cleaned reservations table, in order.
 CLEAN_COLUMNS: tuple[str, ...] = (
     "Year", "OrderNumber", "UseType", "FacilityID", "FacilityZIP", "FacilityState",

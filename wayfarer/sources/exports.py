@@ -11,39 +11,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.parsing import year_of_source
 from wayfarer.schema import EXPORT_COLUMNS, RAW_SCHEMA, SOURCE_FILE
-from wayfarer.sources.store import files_in
+from wayfarer.sources.store import files_in, path_exists
 
 
 class ExportLayoutError(ValueError):
     """An export lacks expected columns."""
 
 
-def check_layout(columns: Sequence[str]) -> None:
-    """Fail when any of the 57 export columns is missing."""
-    missing = [c for c in EXPORT_COLUMNS if c not in set(columns)]
+def check_layout(columns: Sequence[str], required: Sequence[str] = EXPORT_COLUMNS) -> None:
+    """Fail when any of the required export columns (all 57 by default) is missing."""
+    missing = [c for c in required if c not in set(columns)]
     if missing:
         raise ExportLayoutError(f"export lacks columns: {', '.join(missing)}")
 
 
-def conform(df: DataFrame) -> DataFrame:
+def conform(df: DataFrame, required: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """Align an export by column name to the standard layout.
 
     Columns are matched by name, never by position, and cast to the stored
-    types (the id to bigint, the rest to text). Extra columns are dropped.
+    types (the id to bigint, the rest to text). Extra columns are dropped;
+    columns that are missing but not required are null.
     """
-    check_layout(df.columns)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields
-            if f.name != SOURCE_FILE]
-    if SOURCE_FILE in df.columns:
-        cols.append(F.col(SOURCE_FILE).cast("string").alias(SOURCE_FILE))
-    else:
-        cols.append(F.lit(None).cast("string").alias(SOURCE_FILE))
-    return df.select(*cols)
+    check_layout(df.columns, required)
+    return df.select(*[
+        (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+
+
+def text_of_either(c: str) -> Column:
+    """A field that was read as Latin-1, taken as UTF-8 if its bytes are valid UTF-8."""
+    as_utf8 = F.try_validate_utf8(F.encode(F.col(f"`{c}`"), "ISO-8859-1").cast("string"))
+    return F.coalesce(as_utf8, F.col(f"`{c}`")).alias(c)
 
 
 def read_export_table(spark: SparkSession, path: str) -> DataFrame:
@@ -64,18 +66,25 @@ def read_export_table(spark: SparkSession, path: str) -> DataFrame:
 def read_export_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
-    encoding: str = "UTF-8",
+    encoding: str | None = None,
+    required: Sequence[str] = EXPORT_COLUMNS,
 ) -> DataFrame:
     """Read yearly CSV exports with header lines as text, one row per line.
 
     Every column is read as text (no type inference pass). Each file's
     columns are named by its own header line and aligned to the standard
     layout by name, so files whose columns come in a different order stack
-    correctly; a file lacking a column fails. A folder stands for the files in
-    it. ``SourceFile`` is the file name. Latin-1 exports are read with
-    ``encoding="ISO-8859-1"``.
+    correctly; a file lacking a required column fails. A folder stands for the files in
+    it, and a path that doesn't exist is an error. ``SourceFile`` is the file name.
+
+    Without an ``encoding``, UTF-8 and Latin-1 files may stand side by side:
+    each value is taken as UTF-8 if it is valid UTF-8, else as Latin-1. That
+    needs no second pass over the files.
     """
     given = [paths] if isinstance(paths, str) else list(paths)
+    for path in given:
+        if not path_exists(spark, path):
+            raise FileNotFoundError(path)
     files = [file for path in given for file in files_in(spark, path)]
     parts = []
     for path in files:
@@ -83,10 +92,11 @@ def read_export_csv(
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("escape", '"')
-            .option("encoding", encoding)
+            .option("encoding", encoding or "ISO-8859-1")
             .csv(path)
         )
-        parts.append(conform(df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))))
+        values = df.columns if encoding else [text_of_either(c) for c in df.columns]
+        parts.append(conform(df.select(*values, F.col("_metadata.file_name").alias(SOURCE_FILE)), required))
     return stack_exports(parts)
 
 
