@@ -9,7 +9,8 @@ the cleaning rules instead of differently per file.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ class ExportLayoutError(ValueError):
     """An export lacks expected columns."""
 
 
-def check_layout(columns: Sequence[str], required: Sequence[str] = EXPORT_COLUMNS) -> None:
+def check_layout(columns: Collection[str], required: Sequence[str] = EXPORT_COLUMNS) -> None:
     """Fail when any of the required export columns (all 57 by default) is missing."""
     missing = [c for c in required if c not in set(columns)]
     if missing:
@@ -37,15 +38,16 @@ def conform(df: DataFrame, required: Sequence[str] = EXPORT_COLUMNS) -> DataFram
     types (the id to bigint, the rest to text). Extra columns are dropped;
     columns that are missing but not required are null.
     """
-    check_layout(df.columns, required)
+    present = set(df.columns)
+    check_layout(present, required)
     return df.select(*[
-        (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
 def text_of_either(c: str) -> Column:
     """A field that was read as Latin-1, taken as UTF-8 if its bytes are valid UTF-8."""
-    as_utf8 = F.try_validate_utf8(F.encode(F.col(f"`{c}`"), "ISO-8859-1").cast("string"))
-    return F.coalesce(as_utf8, F.col(f"`{c}`")).alias(c)
+    name = f"`{c}`"
+    return F.expr(f"coalesce(try_validate_utf8(cast(encode({name}, 'ISO-8859-1') AS string)), {name}) AS {name}")
 
 
 def read_export_table(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +99,9 @@ def read_export_csv(
         )
         values = df.columns if encoding else [text_of_either(c) for c in df.columns]
         parts.append(conform(df.select(*values, F.col("_metadata.file_name").alias(SOURCE_FILE)), required))
-    return stack_exports(parts)
+    if not parts:
+        raise ValueError(f"no exports in {given}")
+    return reduce(DataFrame.union, parts)  # all in the standard layout by now
 
 
 def stack_exports(parts: Sequence[DataFrame]) -> DataFrame:
