@@ -162,6 +162,22 @@ def test_exact_repeats_among_versions_of_a_passage(spark):
     assert pairs <= {(r["doc_id"], r["other_id"]) for r in got if r["similarity"] == 1}
 
 
+@pytest.mark.parametrize("common", [10, 30])
+def test_near_copies_among_versions_of_a_passage(spark, common):
+    made, wanted = [], set()
+    for i in range(100):
+        shared = invented(10_000 + i, common)
+        versions = [f"{shared} {invented(11_000 + 2 * i + k, 60 - common)}" for k in range(2)]
+        for k in range(4):  # two versions in turn; the last copy has one word changed
+            passage = versions[k % 2].split()
+            if k == 3:
+                passage[20 + i % 20] = "changed"
+            made.append((4 * i + k, " ".join([invented(12_000 + 4 * i + k, 30), *passage, invented(13_000 + 4 * i + k, 30)])))
+        wanted.add((4 * i + 3, 4 * i + 1))
+    got = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert len(wanted & {(r["doc_id"], r["other_id"]) for r in got}) >= 90
+
+
 def test_passages_with_one_changed_word():
     r = np.random.default_rng(6)
     for n in (50, 60, 80, 90, 200):
