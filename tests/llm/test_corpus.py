@@ -299,6 +299,15 @@ def test_language_model(spark, docs, empty):
     assert language_model.score(docs, empty).where("n_known > 0").count() == 0
 
 
+def test_scores_do_not_depend_on_partitions(spark):
+    r = random.Random(5)
+    pairs = [(f"one{i}", f"two{i}") for i in range(60)]
+    made = spark.createDataFrame([(i, " ".join(" ".join(r.choice(pairs)) for _ in range(100))) for i in range(640)], "doc_id long, text string")
+    scores = [language_model.score(made, made.where("doc_id < 500").repartition(n)).where("doc_id >= 500").agg(F.sum("score"), F.sum("base_score")).first()
+              for n in (1, 64)]
+    assert scores[1][0] == pytest.approx(scores[0][0], rel=0.01) and all(s > 0.9 * base for s, base in scores)
+
+
 def test_class_probabilities_sum_to_one():
     counts = language_model.Counts(None, np.array([5, 3, 2]), 4, 20, 8)
     counts.words = [None] * 3

@@ -10,7 +10,7 @@ probabilities of all words sum to one after any context.
 
 Each task trains the network on every position of its own documents from the
 same start, and the results are averaged, each vector by how often it was
-learned from. Scoring multiplies whole batches of contexts with all classes, then
+learned from. Tasks have some millions of tokens each, however the documents are stored. Scoring multiplies whole batches of contexts with all classes, then
 with the words of the groups in question, and normalises exactly.
 """
 
@@ -34,8 +34,11 @@ CLASSES, WIDTH, CONTEXT = 254, 16, 5
 LEAST_COUNT = 50
 # Words whose counts travel to every task, or more if more have vectors; counts of the others are joined.
 COMMON_WORDS = 200_000
-# Positions of a step; noise classes for all of them together, and noise words for each.
+# Positions of a step; noise classes for all of them together, and noise words for each group.
 BATCH, NOISE, GROUP_NOISE = 1024, 64, 8
+# Tokens that a network trained on its own has at least, unless the corpus is smaller: in all, and for each
+# word with vectors.
+PART_TOKENS, WORD_TOKENS = 4_000_000, 30
 
 
 @dataclass
@@ -121,6 +124,7 @@ class Network:
         self.head, self.n_words = min(CLASSES, n - 2), max(0, n - 2 - CLASSES)
         self.size = max(1, int(np.ceil(self.n_words ** 0.5)))
         self.noise = np.bincount(self.classes_of(np.arange(n)), share)
+        self.drawing = np.cumsum(self.noise)
         words = share[self.head:self.head + self.n_words]
         within = words / self.noise[self.classes_of(np.arange(self.n_words) + self.head)]
         self.parts = [
@@ -139,43 +143,70 @@ class Network:
     def hidden(self, contexts: np.ndarray) -> np.ndarray:
         """Weighted sum of the context vectors, and a one for the bias."""
         out = np.ones((contexts.shape[1], WIDTH + 1), np.float32)
-        out[:, :-1] = sum(np.take(self.parts[0], row, axis=0) * weight for weight, row in zip(self.parts[1], contexts))
+        for i in range(0, len(out), BATCH):
+            out[i:i + BATCH, :-1] = sum(
+                np.take(self.parts[0], row[i:i + BATCH], axis=0) * weight for weight, row in zip(self.parts[1], contexts))
         return out
 
-    def learn(self, contexts: np.ndarray, targets: np.ndarray, random: np.random.Generator, sums: list, seen: list, rate: float = 0.1) -> None:
+    def learn(self, tokens: np.ndarray, place: np.ndarray, random: np.random.Generator, sums: list, seen: list, rate: float = 0.1) -> None:
         """One step: tell the true next classes and words from ones drawn at random (Adagrad).
 
-        Noise classes are drawn by frequency, noise words evenly from the group of the true word.
+        ``tokens`` are the classes of successive tokens, and ``place`` says where in
+        its text each one stands. The first ``CONTEXT`` of them are only context.
+        Noise classes are drawn by frequency for the whole step, noise words
+        evenly from each group that has a true word in it.
         """
         vectors, weights, classes, words = self.parts
-        own, hidden = self.classes_of(targets), self.hidden(contexts)
-        drawn = random.choice(len(classes), NOISE, p=self.noise)
+        targets, n = tokens[CONTEXT:], len(tokens) - CONTEXT
+        met, start = np.take(vectors, tokens, axis=0), vectors[-1]
+        # Which of the tokens before a target belong to its text; the start of the text stands for the others.
+        spans = [slice(CONTEXT - back, CONTEXT - back + n) for back in range(1, CONTEXT + 1)]
+        inside = [(place[CONTEXT:] >= back)[:, None] for back in range(1, CONTEXT + 1)]
+        hidden = np.ones((n, WIDTH + 1), np.float32)
+        hidden[:, :-1] = sum(np.where(own, met[span], start) * weight for own, span, weight in zip(inside, spans, weights))
+
+        own = self.classes_of(targets)
+        drawn = np.searchsorted(self.drawing, random.random(NOISE) * self.drawing[-1], side="right")
         odds = np.log(NOISE * self.noise).astype(np.float32)
-        true = _squashed((hidden * classes[own]).sum(axis=1) - odds[own]) - 1
+        held = classes[own]
+        true = _squashed((hidden * held).sum(axis=1) - odds[own]) - 1
         false = _squashed(hidden @ classes[drawn].T - odds[drawn])
-        back = true[:, None] * classes[own] + false @ classes[drawn]
-        steps = [(2, np.concatenate([own, drawn]), np.concatenate([true[:, None] * hidden, false.T @ hidden]))]
+        back = true[:, None] * held + false @ classes[drawn]
+        steps = [(2, np.concatenate([own, drawn]), np.concatenate([true[:, None] * hidden, false.T @ hidden]), None)]
 
         grouped = np.flatnonzero((targets >= self.head) & (targets < self.head + self.n_words))
         if len(grouped):
+            grouped = grouped[np.argsort(targets[grouped])]
             word, inner = targets[grouped] - self.head, hidden[grouped]
-            first = word // self.size * self.size
-            size = np.minimum(self.size, self.n_words - first)
-            tried = np.column_stack([word, first[:, None] + (random.random((len(word), GROUP_NOISE)) * size[:, None]).astype(np.int64)])
-            found = words[tried]
-            error = _squashed(np.matmul(found, inner[:, :, None])[:, :, 0] - np.log(GROUP_NOISE / size).astype(np.float32)[:, None])
-            error[:, 0] -= 1
-            back[grouped] += np.matmul(error[:, None, :], found)[:, 0]
-            steps.append((3, tried.ravel(), (error[:, :, None] * inner[:, None, :]).reshape(-1, WIDTH + 1)))
-        back = back[:, :-1]
-        steps.append((0, contexts.ravel(), (back * weights[:, None, :]).reshape(-1, WIDTH)))
-        steps.append((1, np.arange(CONTEXT), np.array([(back * vectors[row]).sum(axis=0) for row in contexts])))
-        for part, rows, slopes in steps:
-            rows, at, times = np.unique(rows, return_inverse=True, return_counts=True)
-            slope = _summed(at, slopes, len(rows))
-            sums[part][rows] += slope * slope
+            groups, edges, sizes = np.unique(word // self.size, return_index=True, return_counts=True)
+            room = np.minimum(self.size, self.n_words - groups * self.size)
+            tried = (groups * self.size)[:, None] + (random.random((len(groups), GROUP_NOISE)) * room[:, None]).astype(np.int64)
+            found, held = np.repeat(words[tried], sizes, axis=0), words[word]
+            odds = np.repeat(np.log(GROUP_NOISE / room).astype(np.float32), sizes)
+            true = _squashed((inner * held).sum(axis=1) - odds) - 1
+            false = _squashed(np.einsum("nkd,nd->nk", found, inner) - odds[:, None])
+            back[grouped] += true[:, None] * held + np.einsum("nk,nkd->nd", false, found)
+            noise = np.add.reduceat((false[:, :, None] * inner[:, None, :]).reshape(len(word), -1), edges, axis=0)
+            steps.append((3, np.concatenate([word, tried.ravel()]), np.concatenate([true[:, None] * inner, noise.reshape(-1, WIDTH + 1)]), None))
+
+        back, ones = np.ascontiguousarray(back[:, :-1]), np.ones(n, np.float32)
+        whole = ones @ back
+        slopes, uses = np.zeros((len(tokens) + 1, WIDTH), np.float32), np.zeros(len(tokens) + 1, np.int64)
+        for own, span, weight in zip(inside, spans, weights):
+            within = back * own
+            slopes[:-1][span] += within * weight
+            slopes[-1] += (whole - ones @ within) * weight
+            uses[:-1][span] += own[:, 0]
+            uses[-1] += n - np.count_nonzero(own)
+        steps.append((0, np.append(tokens, len(vectors) - 1), slopes, uses))
+        steps.append((1, np.arange(CONTEXT), np.array([
+            ones @ (back * np.where(own, met[span], start)) for own, span in zip(inside, spans)]), None))
+        for part, rows, slopes, uses in steps:
+            rows, times, slope = _summed(rows, slopes, uses)
+            total = sums[part][rows] + slope * slope
+            sums[part][rows] = total
             seen[part][rows] += times
-            self.parts[part][rows] -= rate * slope / np.sqrt(sums[part][rows])
+            self.parts[part][rows] -= rate * slope / np.sqrt(total)
 
     def log10(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each target after its context."""
@@ -193,24 +224,33 @@ class Network:
 
 
 def _squashed(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    x = np.clip(x, -30, 30)
+    np.exp(-x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _log_share(hidden: np.ndarray, rows: np.ndarray, own: np.ndarray, batch: int = 1024) -> np.ndarray:
     """Log of the share that each one's ``own`` row has among all ``rows``."""
-    out, turned = np.empty(len(own)), np.ascontiguousarray(rows.T)
+    out, turned, ones = np.empty(len(own)), np.ascontiguousarray(rows.T), np.ones(len(rows), np.float32)
+    room = np.empty((min(batch, len(own)), len(rows)), np.float32)  # used again, as fresh memory costs more than the sums
     for i in range(0, len(own), batch):
-        scores = hidden[i:i + batch] @ turned
-        scores -= scores.max(axis=1, keepdims=True)  # keeps exp() finite
+        part = hidden[i:i + batch]
+        scores = np.matmul(part, turned, out=room[:len(part)])
+        if scores.max() > 60 or scores.min() < -60:
+            scores -= scores.max(axis=1, keepdims=True)  # keeps exp() finite
         mine = scores[np.arange(len(scores)), own[i:i + batch]].astype(np.float64)
-        out[i:i + batch] = mine - np.log(np.exp(scores, out=scores).sum(axis=1))
+        out[i:i + batch] = mine - np.log(np.exp(scores, out=scores) @ ones)
     return out
 
 
-def _summed(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """Sum of the ``values`` that belong to each of ``n`` rows."""
-    at = rows[:, None].astype(np.int64) * values.shape[1] + np.arange(values.shape[1])
-    return np.bincount(at.ravel(), values.ravel(), n * values.shape[1]).reshape(n, -1).astype(np.float32)
+def _summed(rows: np.ndarray, values: np.ndarray, uses: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``rows``, how often each is used (once where not stated), and the sum of the ``values`` that belong to it."""
+    found, at = np.unique(rows, return_inverse=True)
+    width = values.shape[1]
+    cells = (at[:, None] * width + np.arange(width)).ravel()
+    total = np.bincount(cells, values.ravel(), len(found) * width).reshape(-1, width)
+    return found, np.bincount(at, uses, len(found)).astype(np.int64), total.astype(np.float32)
 
 
 def learned_vectors(docs: DataFrame, counts: Counts) -> DataFrame:
@@ -223,10 +263,10 @@ def learned_vectors(docs: DataFrame, counts: Counts) -> DataFrame:
         seen = [np.zeros(len(p), np.int64) for p in net.parts]
         for batch in tokens.slices(batches):
             classes, starts, *_ = _encoded(batch.column("text"), counts)
-            contexts = _contexts(classes, starts, counts.n_classes)
-            for part in np.array_split(random.permutation(len(classes)), max(1, len(classes) // BATCH)):
-                if len(part):
-                    net.learn(contexts[:, part], classes[part], random, sums, seen)
+            place = np.arange(len(classes)) - np.repeat(starts[:-1], np.diff(starts))
+            classes, place = (np.concatenate([np.zeros(CONTEXT, np.int64), x]) for x in (classes, place))
+            for i in random.permutation(-(-(len(classes) - CONTEXT) // BATCH)) * BATCH:
+                net.learn(classes[i:i + BATCH + CONTEXT], place[i:i + BATCH + CONTEXT], random, sums, seen)
         for part, (values, times) in enumerate(zip(net.parts, seen)):
             rows = np.flatnonzero(times)
             columns = [values[rows, i] if i < values.shape[1] else np.zeros(len(rows), np.float32) for i in range(WIDTH + 1)]
@@ -234,8 +274,10 @@ def learned_vectors(docs: DataFrame, counts: Counts) -> DataFrame:
                 [pa.array(np.full(len(rows), part, np.int32)), pa.array(rows.astype(np.int32)), pa.array(times[rows]), *map(pa.array, columns)],
                 ["part", "row", "n", *names])
 
-    # One network per core: what they send grows with the vocabulary, not with the number of files.
-    return docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+    # The number of networks depends on the text, not on files or cores, so that each has enough to learn from
+    # and what all of them send stays in proportion to the text.
+    size = max(PART_TOKENS, WORD_TOKENS * counts.n_classes)
+    return docs.select("text").coalesce(max(1, -(-counts.total // size))).mapInArrow(
         run, "part int, row int, n long, " + ", ".join(f"{n} float" for n in names))
 
 
