@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfarer.operators.combine import stack_results, union_all
-from wayfarer.plans import yearly
+from wayfarer.plans import quality, yearly
 from wayfarer.schema import EXPORT_COLUMNS, USED_COLUMNS
 from wayfarer.sources.exports import (
     ExportLayoutError,
@@ -21,11 +21,14 @@ from wayfarer.sources.exports import (
 )
 from wayfarer.sources.store import read_years
 
+LEFT_EMPTY = ["OrgFacilityID", "ParentRecAreaID", "FacilityTypeDescription", "FacilityUseFeeDescription", "FacilityPhone",
+              "FacilityEmail", "FacilityLatitude", "FacilityLongitude", "StayLimit", "Enabled"]
 
-def write_csv(folder, name, columns, rows, encoding="utf-8"):
+
+def write_csv(folder, name, columns, rows, encoding="utf-8", ends="\r\n"):
     path = os.path.join(folder, name)
     with open(path, "w", newline="", encoding=encoding) as fh:
-        w = csv.writer(fh)
+        w = csv.writer(fh, lineterminator=ends)
         w.writerow(columns)
         for r in rows:
             w.writerow([r.get(c, "") for c in columns])
@@ -84,6 +87,25 @@ def test_folder_of_csv_exports_becomes_a_cleaned_table(spark, tmp_path):
         yearly.clean_csv_exports(spark, str(folder), centroids)
 
 
+def test_lookup_tables_from_csv(spark, tmp_path):
+    # Made-up tables with quoted line breaks, white space and leading zeros.
+    html = ' <p class="a">Über,\r\n\\ n</p>\n'
+    write_csv(tmp_path, "facilities.csv", ["FacilityName", "FacilityID", "ParentOrgID", "FacilityDescription", "LegacyFacilityID", "Reservable",
+                                           "LastUpdatedDate", *LEFT_EMPTY],
+              [{"FacilityID": i, "ParentOrgID": i, "FacilityName": " x ", "FacilityDescription": html, "LegacyFacilityID": "007",
+                "Reservable": "true", "LastUpdatedDate": "2020-01-01T02:00:00+02:00"} for i in (1, 2, 3)], ends="\n")
+    write_csv(tmp_path, "organizations.csv", ["OrgID", "OrgName", "OrgAbbrevName", "OrgType", "OrgParentID", "LastUpdatedDate"],
+              [{"OrgID": 1, "OrgName": "Agency"}, {"OrgID": 2, "OrgName": "Unit", "OrgParentID": 1}])
+    write_csv(tmp_path, "zip_centroids.csv", ["lng", "zip", "lat", "state"], [{"zip": "02134", "lat": "42.5"}])
+    write_csv(tmp_path, "us_states.csv", ["States", "StateName"], [{"States": "MA"}])
+    store = f"{tmp_path}/store"
+    got = {r.FacilityID: r for r in quality.load_lookup_exports(spark, str(tmp_path), store).collect()}
+    assert {i: (r.UnitName, r.AgencyName) for i, r in got.items()} == {1: ("Agency", "Agency"), 2: ("Unit", "Agency"), 3: (None, None)}
+    assert (got[1].FacilityName, got[1].FacilityDescription, got[1].LegacyFacilityID, got[1].Reservable) == (" x ", html, "007", True)
+    assert got[1].FacilityEmail is None and got[1].LastUpdatedDate.isoformat() == "2020-01-01T00:00:00"
+    assert tuple(spark.read.parquet(f"{store}/zip_centroids.parquet").first()) == ("02134", None, 42.5, None)
+
+
 def test_missing_column_fails(spark):
     df = spark.createDataFrame([(1, "x")], "HistoricalReservationID bigint, OrderNumber string")
     with pytest.raises(ExportLayoutError):
@@ -106,7 +128,7 @@ def test_dimension_csv_with_multiline_html(spark):
     path = os.path.join(folder, "facilities.csv")
     # A made-up facility row whose description spans lines and holds quotes.
     with open(path, "w", newline="", encoding="utf-8") as fh:
-        w = csv.writer(fh)
+        w = csv.writer(fh, lineterminator=ends)
         w.writerow(["FacilityID", "FacilityName", "FacilityDescription", "FacilityTypeDescription",
                     "ParentOrgID", "FacilityLatitude", "FacilityLongitude", "StayLimit",
                     "Reservable", "Enabled"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfarer.operators import cleaning, dedup, profiling
 from wayfarer.plans import inputs
 from wayfarer.plans.yearly import export_years
-from wayfarer.sources.dimensions import facility_dimension
+from wayfarer.sources.dimensions import LOOKUPS, facility_dimension, read_dimension_csv, typed_lookup, with_managers
 from wayfarer.sources.exports import with_year
 from wayfarer.sources.store import (
     current_version_path,
@@ -133,3 +133,15 @@ def load_facility_dimension(spark: SparkSession, folder: str, store: str | None
     path = store or run_folder(spark, "facility_dimension")
     write_table(facility_dimension(inputs.facilities(spark, folder)), path)
     return spark.read.parquet(path)
+
+
+def load_lookup_exports(spark: SparkSession, exports: str, store: str | None = None) -> DataFrame:
+    """Load a folder of lookup tables in CSV files (``facilities.csv`` and so on) into typed tables under ``store``.
+
+    Returns every facility with its managing unit and agency.
+    """
+    root = (store or run_folder(spark, "lookups")).rstrip("/")
+    for name, fields in LOOKUPS.items():
+        text = read_dimension_csv(spark, f"{exports.rstrip('/')}/{name}.csv")
+        write_table(typed_lookup(text, fields), inputs.table_path(root, name))
+    return with_managers(inputs.facilities(spark, root), inputs.organizations(spark, root))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wayfarer.functions.parsing import first_digit_run, trimmed
 
@@ -56,6 +57,7 @@ def read_dimension_csv(spark: SparkSession, path: str, encoding: str = "UTF-8")
     """Read a dimension table exported as CSV with a header line, all columns as text.
 
     Fields may hold quoted line breaks and doubled quotes (HTML descriptions).
+    In a file whose lines end in CR LF, such breaks within fields become LF.
     """
     return (
         spark.read.option("header", True).option("multiLine", True)
@@ -63,6 +65,37 @@ def read_dimension_csv(spark: SparkSession, path: str, encoding: str = "UTF-8")
     )
 
 
+# Columns and types of the lookup tables that a booking system exports as CSV files.
+LOOKUPS = {
+    "facilities": (
+        "FacilityID bigint, LegacyFacilityID string, OrgFacilityID string, ParentOrgID bigint, ParentRecAreaID bigint, "
+        "FacilityName string, FacilityDescription string, FacilityTypeDescription string, FacilityUseFeeDescription string, "
+        "FacilityPhone string, FacilityEmail string, FacilityLatitude double, FacilityLongitude double, StayLimit string, "
+        "Reservable boolean, Enabled boolean, LastUpdatedDate timestamp"),
+    "organizations": (
+        "OrgID bigint, OrgName string, OrgAbbrevName string, OrgType string, OrgParentID bigint, LastUpdatedDate timestamp"),
+    "zip_centroids": "zip string, state string, lat double, lng double",
+    "us_states": "States string, StateName string",
+}
+
+
+def typed_lookup(text: DataFrame, fields: str) -> DataFrame:
+    """Columns of a text table by name, with the types of ``fields``; empty text and values that don't fit are null.
+
+    Text keeps its white space, leading zeros and line breaks. Timestamps
+    without an offset are in the session's time zone.
+    """
+    schema = StructType.fromDDL(fields)
+    return text.select(*[F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema])
+
+
+def with_managers(facilities: DataFrame, organizations: DataFrame) -> DataFrame:
+    """Every facility with the names of the unit that manages it and of that unit's agency."""
+    units = organizations.select("OrgID", F.col("OrgName").alias("UnitName")).join(agency_lookup(organizations), "OrgID")
+    units = broadcast_if_small(units.withColumnRenamed("OrgID", "_unit"))
+    return facilities.join(units, F.col("ParentOrgID") == F.col("_unit"), "left").drop("_unit")
+
+
 def state_codes(states: DataFrame, column: str = "States") -> DataFrame:
     """The allow-list of state codes as one column ``code``; at most 676 rows."""
     return F.broadcast(
@@ -115,6 +148,7 @@ def agency_lookup(organizations: DataFrame) -> DataFrame:
 
 __all__ = [
     "BROADCAST_ROW_LIMIT",
+    "LOOKUPS",
     "agency_lookup",
     "broadcast_if_small",
     "centroid_lookup",
@@ -122,4 +156,6 @@ __all__ = [
     "read_centroids",
     "read_dimension_csv",
     "state_codes",
+    "typed_lookup",
+    "with_managers",
 ]
