@@ -128,7 +128,7 @@ def test_dimension_csv_with_multiline_html(spark):
     path = os.path.join(folder, "facilities.csv")
     # A made-up facility row whose description spans lines and holds quotes.
     with open(path, "w", newline="", encoding="utf-8") as fh:
-        w = csv.writer(fh, lineterminator=ends)
+        w = csv.writer(fh)
         w.writerow(["FacilityID", "FacilityName", "FacilityDescription", "FacilityTypeDescription",
                     "ParentOrgID", "FacilityLatitude", "FacilityLongitude", "StayLimit",
                     "Reservable", "Enabled"])
