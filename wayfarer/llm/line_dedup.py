@@ -1,11 +1,10 @@
-"""Line deduplication by winnowing over line hashes.
+"""Line deduplication by hashes of runs of lines.
 
 A *run* is a stretch of whole lines with at least ``min_words`` words. Of every
-smallest such run, the line with the lowest hash is its fingerprint, so two
-documents that share a run share a fingerprint at the same place in it. Places
-whose fingerprint occurs only once are dropped at once. Around the others the
-match is extended to the runs that chose the fingerprint, to both sides; the
-earliest place of each run stays and later ones are deleted.
+smallest such run, the line with the lowest hash is its fingerprint; places
+whose fingerprint occurs only once are dropped at once. Of the others, equal runs
+are found by a hash of the whole run; the earliest place of each run stays and
+later ones are deleted.
 
 A line is deleted exactly if it lies in a run that occurs earlier: in a
 document with a lower id, or higher up in the same one. The first occurrence
