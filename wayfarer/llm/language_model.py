@@ -37,8 +37,8 @@ COMMON_WORDS = 200_000
 # Positions of a step; noise classes for all of them together, and noise words for each group.
 BATCH, NOISE, GROUP_NOISE = 1024, 64, 8
 # Tokens that a network trained on its own has at least, unless the corpus is smaller: in all, and for each
-# word with vectors.
-PART_TOKENS, WORD_TOKENS = 4_000_000, 30
+# word with vectors. A word's vectors take about 230 bytes to send, so that is half the size of the text at most.
+PART_TOKENS, WORD_TOKENS = 4_000_000, 100
 
 
 @dataclass
