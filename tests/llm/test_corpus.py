@@ -86,6 +86,30 @@ def test_lines_repeated_earlier_go(spark, docs, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("min_words", [1, 5, 8])
+def test_deleted_lines_are_those_of_earlier_runs(spark, min_words):
+    r = random.Random(min_words)
+    # Made-up lines of one to seven words from a small stock, so that runs meet in many ways, with blank ones between.
+    stock = [" ".join(f"w{i}" for _ in range(1 + i % 7)) for i in range(12)] + ["", " "]
+    texts = {i: "\n".join(r.choices(stock, weights=[9, 7, 5] + [1] * 11, k=r.randint(1, 14))) for i in range(150)}
+    seen, want = set(), {}
+    for i, text in texts.items():
+        lines = [(n, x, len(words_of(x))) for n, x in enumerate(text.split("\n")) if words_of(x)]
+        cut = set()
+        for end in range(1, len(lines) + 1):
+            for start in range(end):
+                run = lines[start:end]
+                if sum(x[2] for x in run) >= min_words:
+                    key = tuple(x[1] for x in run)
+                    if key in seen:
+                        cut |= set(range(run[0][0], run[-1][0] + 1))
+                    seen.add(key)
+        want[i] = [x for n, x, _ in lines if n not in cut]
+    made = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(made, min_words).collect()}
+    assert {i: [x for x in text.split("\n") if words_of(x)] for i, text in got.items()} == want
+
+
 def test_every_line_survives_somewhere(docs, rows):
     left = "\n".join(r["text"] or "" for r in line_dedup.dedup_lines(docs).collect()).split("\n")
     assert {x for r in rows for x in (r[1] or "").split("\n") if words_of(x)} == {x for x in left if words_of(x)}

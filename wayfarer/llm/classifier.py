@@ -180,7 +180,7 @@ def train(x: np.ndarray, y: np.ndarray, hidden: int = 24, epochs: int = 120, see
                 state[i] = p - 0.003 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     net = Network(mean, scale, state[0], state[1], state[2], float(state[3][0]))
     logits = net.logits(x[held])
-    loss = lambda t: np.logaddexp(0, np.where(y[held] == 1, -logits, logits) / t).mean()
+    loss = lambda t: np.logaddexp(0, np.where(y[held] == 1, -logits, logits) / t).mean()
     net.temperature = float(min(np.geomspace(0.25, 8, 61), key=loss))
     return net
 

@@ -1,10 +1,12 @@
-"""Line deduplication by hashes of runs of lines.
+"""Line deduplication by winnowing over line hashes.
 
-A *run* is a stretch of whole lines with at least ``min_words`` words. Of every
-smallest such run, the line with the lowest hash is its fingerprint; places
-whose fingerprint occurs only once are dropped at once. Of the others, equal runs
-are found by a hash of the whole run; the earliest place of each run stays and
-later ones are deleted.
+A *run* is a stretch of whole lines with at least ``min_words`` words. Every
+smallest such run is a window, and the line with its lowest hash is its
+fingerprint. Equal runs choose the same line, so places that share a run share a
+fingerprint. Each place of a fingerprint is joined to the earliest one, and the
+match is extended up and down as far as the lines agree. Places where they
+don't agree throughout may share a longer run with a later place; those are
+compared with each other by the runs around the fingerprint.
 
 A line is deleted exactly if it lies in a run that occurs earlier: in a
 document with a lower id, or higher up in the same one. The first occurrence
@@ -21,60 +23,115 @@ from wayfarer.llm.columns import row_key, staged, words
 LAST = 2**63 - 1
 
 
-def _run(near: Column) -> Column:
-    """Of lines ordered from one end: how many make the smallest run, and 0 words missing if they reach it."""
-    return F.aggregate(
-        near, F.struct(F.lit(0).alias("n"), F.col("_min_words").alias("missing")),
-        lambda a, x: F.when(a["missing"] > 0, F.struct(
-            (a["n"] + 1).alias("n"), F.greatest(a["missing"] - x["words"], F.lit(0)).alias("missing"))).otherwise(a))
+def _run_length(near: Column, min_words: int) -> Column:
+    """How many of the lines, ordered from one end, make the smallest run; null if they have too few words."""
+    run = F.aggregate(
+        near, F.struct(F.lit(0).alias("n"), F.lit(0).alias("words")),
+        lambda a, x: F.when(a["words"] < min_words, F.struct(
+            (a["n"] + 1).alias("n"), (a["words"] + x["words"]).alias("words"))).otherwise(a))
+    return F.when(run["words"] >= min_words, run["n"])
+
+
+def _within_reach(line: Column, near: Column, min_words: int) -> Column:
+    """Those lines of ``near``, ordered away from ``line``, that a smallest run can have together with it."""
+    reach = F.aggregate(
+        near, F.struct(F.lit(0).alias("n"), F.lit(0).alias("between")),
+        lambda a, x: F.struct(
+            (a["n"] + (a["between"] + F.least(line["words"], x["words"]) < min_words).cast("int")).alias("n"),
+            (a["between"] + x["words"]).alias("between")))
+    return F.slice(near, 1, reach["n"])
+
+
+def fingerprints(docs: DataFrame, min_words: int = 5) -> DataFrame:
+    """Every place of a window's lowest line: ``doc_id``, ``doc_key``, ``line``, ``above`` and ``below``.
+
+    ``line`` has ``hash``, ``no`` (from 0) and ``words``; ``above`` and ``below`` are the
+    lines around it that its windows can have, nearest first. Lines without a word are passed over.
+    """
+    lines = docs.select("doc_id", row_key("doc_id", "text").alias("doc_key"), F.filter(
+        F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x, i: F.struct(
+            F.xxhash64(x).alias("hash"), (-i).alias("minus_no"), F.size(words(x)).alias("words"))),
+        lambda x: x["words"] > 0).alias("_lines"))
+    # A run has at most min_words lines, as each has a word. Positions in arrays count from 1.
+    from_here = lambda i: F.slice("_lines", i, min_words)
+    up_to_here = lambda i: F.reverse(F.slice(
+        "_lines", F.greatest(i + 1 - min_words, F.lit(1)), F.least(i, F.lit(min_words))))
+    # The smallest runs downwards and upwards from each line together cover any longer run.
+    windows = F.concat(
+        F.transform("_lines", lambda _, i: F.struct(
+            (i + 1).alias("first"), _run_length(from_here(i + 1), min_words).alias("n"))),
+        F.transform("_lines", lambda _, i: F.struct(
+            (i + 2 - _run_length(up_to_here(i + 1), min_words)).alias("first"),
+            _run_length(up_to_here(i + 1), min_words).alias("n"))))
+
+    def lowest(window: Column) -> Column:
+        run = F.slice("_lines", window["first"], window["n"])
+        # Of equal lines the last counts, wherever the run stands.
+        return (window["first"] - 1 + F.array_position(run, F.array_min(run))).cast("int")
+
+    chosen = F.array_distinct(F.transform(F.filter(windows, lambda x: x["n"].isNotNull()), lowest))
+
+    def place(i: Column) -> Column:
+        line = F.element_at("_lines", i)
+        return F.struct(
+            line.alias("line"),
+            _within_reach(line, F.slice(up_to_here(i), 2, min_words), min_words).alias("above"),
+            _within_reach(line, F.slice("_lines", i + 1, min_words), min_words).alias("below"))
+
+    # Only the lines around a fingerprint leave the row, never the whole document.
+    numbered = lambda x: F.struct(x["hash"].alias("hash"), (-x["minus_no"]).alias("no"), x["words"].alias("words"))
+    return lines.select("doc_id", "doc_key", F.explode(F.transform(chosen, place)).alias("_at")).select(
+        "doc_id", "doc_key", numbered(F.col("_at.line")).alias("line"),
+        F.transform("_at.above", numbered).alias("above"), F.transform("_at.below", numbered).alias("below"))
+
+
+def _agreeing(lines: Column, hashes: Column) -> Column:
+    """The first of ``lines`` up to where their hashes stop to agree with ``hashes``."""
+    same = F.zip_with(lines, hashes, lambda x, h: F.coalesce(x["hash"] == h, F.lit(False)))
+    differs = F.array_position(same, False)
+    return F.when(differs > 0, F.slice(lines, 1, (differs - 1).cast("int"))).otherwise(lines)
+
+
+def _n_words(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0), lambda n, x: n + x["words"])
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """Runs that occur earlier: ``doc_key``, ``doc_id``, ``first_line``, ``last_line``, ``kept_doc_id``.
 
     Lines are counted from 0. Lines without a word are passed over when runs
-    are compared. Rows with equal id and text count as one document. ``kept_doc_id`` holds the earliest place.
+    are compared. Rows with equal id and text count as one document. ``kept_doc_id`` holds an earlier place.
     """
-    text = F.coalesce("text", F.lit(""))
-    lines = docs.select(
-        "doc_id", row_key("doc_id", "text").alias("doc_key"), F.lit(min_words).alias("_min_words"),
-        F.filter(
-            F.transform(F.split(text, "\n"), lambda x, i: F.struct(
-                i.alias("no"), F.xxhash64(x).alias("hash"), F.size(words(x)).alias("words"))),
-            lambda x: x["words"] > 0).alias("_lines"),
-    )
-    # From each line the smallest run downwards and the smallest upwards: together they cover any longer run.
-    # A run has at most min_words lines, as each has a word.
-    down = F.transform("_lines", lambda _, i: F.struct(
-        i.alias("first"), _run(F.slice("_lines", i + 1, min_words)).alias("run")))
-    up = F.transform("_lines", lambda _, i: F.struct(
-        i.alias("last"), _run(F.reverse(F.slice(
-            "_lines", F.greatest(i + 2 - min_words, F.lit(1)), F.least(i + 1, F.lit(min_words))))).alias("run")))
-    spans = F.array_distinct(F.concat(
-        F.transform(F.filter(down, lambda x: x["run"]["missing"] == 0), lambda x: F.struct(
-            x["first"].alias("first"), x["run"]["n"].alias("n"))),
-        F.transform(F.filter(up, lambda x: x["run"]["missing"] == 0), lambda x: F.struct(
-            (x["last"] + 1 - x["run"]["n"]).alias("first"), x["run"]["n"].alias("n")))))
-    # Only the lines of a run leave the row, never the whole document.
-    runs = lines.select("doc_id", "doc_key", F.explode(F.transform(
-        spans, lambda x: F.slice("_lines", x["first"] + 1, x["n"]))).alias("_run")).select(
-        "doc_id", "doc_key", F.element_at("_run", 1)["no"].alias("first_line"),
-        F.element_at("_run", -1)["no"].alias("last_line"),
-        F.transform("_run", lambda x: x["hash"]).alias("_hashes"),
-    ).select(
-        "doc_id", "doc_key", "first_line", "last_line",
-        F.array_min("_hashes").alias("fingerprint"), F.xxhash64("_hashes").alias("run"))
-    runs = staged(runs, "line-runs")
-
-    place = F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("id"), "doc_key", "first_line")
-    shared = runs.groupBy("fingerprint").agg(
-        F.min(place).alias("_low"), F.max(place).alias("_high")).where("_low != _high").select("fingerprint")
-    candidates = runs.join(shared, "fingerprint", "left_semi")
-    earliest = candidates.groupBy("run").agg(F.min(place).alias("_first"), F.max(place).alias("_last")).where(
-        "_first != _last").select("run", "_first")
-    return candidates.join(earliest, "run").where(place != F.col("_first")).select(
-        "doc_key", "doc_id", "first_line", "last_line",
-        F.nullif(F.col("_first.id"), F.lit(LAST)).alias("kept_doc_id"))
+    places = staged(fingerprints(docs, min_words), "line-fingerprints")
+    place = F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("id"), "doc_key", F.col("line.no").alias("no"))
+    earliest = places.groupBy(F.col("line.hash").alias("hash")).agg(
+        F.min(F.struct(place.alias("place"), F.col("above.hash").alias("above"), F.col("below.hash").alias("below"))).alias("_first"),
+        F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    matches = places.withColumn("hash", F.col("line.hash")).join(earliest, "hash").where(place != F.col("_first.place")).select(
+        "doc_id", "doc_key", "line", "above", "below", F.col("_first.place.id").alias("_kept"),
+        _agreeing(F.col("above"), F.col("_first.above")).alias("_up"),
+        _agreeing(F.col("below"), F.col("_first.below")).alias("_down"))
+    whole = (F.size("_up") == F.size("above")) & (F.size("_down") == F.size("below"))
+    unsettled = lambda c: F.when(~whole, F.col(c)).alias(c)
+    matches = staged(matches.select(
+        "doc_id", "doc_key", "line", "_kept", whole.alias("_whole"), unsettled("above"), unsettled("below"),
+        F.coalesce(F.element_at("_up", F.nullif(F.size("_up"), F.lit(0)))["no"], "line.no").alias("first_line"),
+        F.coalesce(F.element_at("_down", F.nullif(F.size("_down"), F.lit(0)))["no"], "line.no").alias("last_line"),
+        (F.col("line.words") + _n_words(F.col("_up")) + _n_words(F.col("_down"))).alias("_words")), "line-matches")
+    result = ["doc_key", "doc_id", "first_line", "last_line", F.nullif("_kept", F.lit(LAST)).alias("kept_doc_id")]
+    extended = matches.where(F.col("_words") >= min_words).select(*result)
+
+    # A settled place has the lines of the earliest one, so the others need comparing only among themselves.
+    around = F.flatten(F.transform(F.sequence(F.lit(0), F.size("above")), lambda i: F.transform(
+        F.sequence(F.lit(0), F.size("below")), lambda j: F.struct(
+            i.alias("n_above"), F.concat(F.reverse(F.slice("above", 1, i)), F.array("line"), F.slice("below", 1, j)).alias("lines")))))
+    runs = matches.where("not _whole").select("doc_id", "doc_key", "line", F.explode(
+        F.filter(around, lambda x: _n_words(x["lines"]) >= min_words)).alias("_run")).select(
+        "doc_id", "doc_key", "line", F.xxhash64("_run.n_above", "_run.lines.hash").alias("run"),
+        F.element_at("_run.lines", 1)["no"].alias("first_line"), F.element_at("_run.lines", -1)["no"].alias("last_line"))
+    seen = runs.groupBy("run").agg(F.min(place).alias("_first"), F.max(place).alias("_last")).where("_first != _last")
+    others = runs.join(seen, "run").where(place != F.col("_first")).withColumn("_kept", F.col("_first.id")).select(*result)
+    return extended.unionByName(others)
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:

@@ -29,7 +29,7 @@ def apportion(parties: DataFrame, group: list[str], seats: str = "seats") -> Dat
     whole = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
     shares = parties.select(
         "*", F.sum("weight").over(whole).alias("_all"), F.count("*").over(whole).alias("_parties"))
-    quota = lambda n: F.coalesce(F.floor(
+    quota = lambda n: F.coalesce(F.floor(
         F.try_divide(F.col("weight") * F.greatest(n, F.lit(0.0)), F.col("_all")) + 0.5), F.lit(0))
     bounds = shares.select(
         "*", quota(F.col(seats) - F.col("_parties") / 2.0 - 1).alias("_sure"),
@@ -127,7 +127,7 @@ def _take(docs, columns, placed, max_repeats, block_words, seed) -> DataFrame:
     start = F.col("start")
     end = start + F.col("size")
     # Every block is taken quota / n times, rounded down; the rest of the quota goes to blocks picked by steps.
-    times = lambda block: F.floor(quota / n) + F.when(
+    times = lambda block: F.floor(quota / n) + F.when(
         F.pmod(block * F.lit(STEP) + F.abs(F.xxhash64("source_key", "shard", F.lit(seed)) % n), n) < quota % n, 1).otherwise(0)
     first, last = F.floor(start / block_words), F.floor((end - 1) / block_words)
     parts = F.when(F.col("size") > 0, F.filter(F.transform(F.sequence(first, last), lambda b: F.struct(

@@ -62,7 +62,7 @@ def text_statistics(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Dat
     by_hash = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     ordered = counted.select(
         "*", F.when(repeated, by_hash).alias("_ordered"))
-    same = lambda x, i: F.coalesce(F.get("_ordered", i)["h"] == x["h"], F.lit(False))
+    same = lambda x, i: F.coalesce(F.get("_ordered", i)["h"] == x["h"], F.lit(False))
     starts = ordered.select("*", F.sort_array(F.transform(
         F.filter("_ordered", lambda x, i: same(x, i - 1) | same(x, i + 1)), lambda x: x["i"])).alias("_starts"))
     covered = F.aggregate(

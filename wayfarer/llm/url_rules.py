@@ -47,7 +47,7 @@ def url_tokens(url: Column) -> Column:
     """Distinct tokens of a URL: ``h:`` host labels, ``p:`` path segments, ``q:`` query keys."""
     host, path = host_and_path(url)
     query = F.regexp_extract(F.coalesce(url, F.lit("")), r"\?([^#]*)", 1)
-    tagged = lambda tag, parts: F.transform(
+    tagged = lambda tag, parts: F.transform(
         F.filter(parts, lambda x: x != ""), lambda x: F.concat(F.lit(tag), x))
     return F.array_distinct(F.concat(
         tagged("h:", F.split(host, r"\.")), tagged("p:", F.split(path, "/")),

@@ -60,7 +60,7 @@ def record(page: dict) -> bytes:
     revisit = page["refers_to"] is not None
     payload = b"" if revisit else page["html"].encode("utf-8", "surrogatepass")
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % page["n_bytes"]
-    name = lambda i: f"<urn:page:{'' if i is None else i}>"
+    name = lambda i: f"<urn:page:{'' if i is None else i}>"
     # Line ends can't be part of a header's value.
     target = (page["url"] or "").replace("\r", "%0D").replace("\n", "%0A")
     fields = {
@@ -84,7 +84,7 @@ def parse(raw: bytes) -> dict:
     head, _, block = raw.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
     http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda key: int(v) if (v := fields[key][len("<urn:page:"):-1]) else None
+    number = lambda key: int(v) if (v := fields[key][len("<urn:page:"):-1]) else None
     revisit = fields["WARC-Type"] == "revisit"
     return {
         "page_id": number("WARC-Record-ID"),
