@@ -21,16 +21,17 @@ from wayfarer.llm.queries import table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base checks and the rules learned from ``labels``."""
-    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
-    statistics = staged(quality_rules.text_statistics(keyed, ("doc_id", "_key")), "text-statistics")
+    key = row_key("doc_id", "text").alias("_key")
+    statistics = staged(quality_rules.text_statistics(
+        docs.select("doc_id", "text", key), ("doc_id", "_key")), "text-statistics")
     rules = quality_rules.learn_rules(statistics, table(spark, sf_dir, "labels"))
     kept = quality_rules.judge(statistics, rules).where("kept").select("_key").distinct()
-    return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
+    return docs.select(F.struct("*").alias("_row"), key).join(kept, "_key", "left_semi").select("_row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that an earlier document, or an earlier part of the same one, has."""
-    return line_dedup.dedup_lines(docs).select(*docs.columns)
+    return line_dedup.dedup_lines(docs, count=None)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

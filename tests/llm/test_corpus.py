@@ -239,6 +239,14 @@ def test_mix_meets_its_targets(spark, empty):
     assert mixing.mix(empty, mixing.cyclic_weights()).count() == 0
 
 
+def test_copies_take_blocks_of_their_own(spark):
+    made = [(1, invented(1, 50), "a")] * 4000 + [(i, invented(i, 90), "abc"[i % 3]) for i in range(2, 900)] + [(None, "x y", None)] * 3
+    mixed = mixing.mix(spark.createDataFrame(made, "doc_id long, text string, source string"), mixing.cyclic_weights())
+    got = mixed.where("source is not null").groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert mixed.count() == len(made) and len(got) == 3 and all(r["taken"] == pytest.approx(r["target"], rel=0.01) for r in got)
+    assert mixed.where("taken > 3 * size").count() == 0
+
+
 def test_equal_sources_share_the_whole_corpus(spark):
     sources = spark.createDataFrame([(i, 1.0, 100) for i in range(4)], "party long, weight double, source_size long")
     assert [r["target"] for r in mixing.source_targets(sources).collect()] == [100] * 4
@@ -370,3 +378,9 @@ def test_pipeline_stages_take_odd_rows(spark, docs, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, docs.limit(0), str(tmp_path))
         assert left.columns == docs.columns and left.count() == 0
+    # Columns that share a name with the stages' own keep their values.
+    clashing = docs.withColumn("_key", F.lit("k")).withColumn("n_deleted_lines", F.lit("n")).withColumn("_row", F.lit("r"))
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        left = stage(spark, clashing, str(tmp_path))
+        assert left.columns == clashing.columns
+        assert {tuple(r) for r in left.select("_key", "n_deleted_lines", "_row").collect()} == {("k", "n", "r")}

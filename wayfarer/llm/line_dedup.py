@@ -134,15 +134,15 @@ def repeated_runs(docs: DataFrame, min_words: int = 5) -> DataFrame:
     return extended.unionByName(others)
 
 
-def dedup_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
-    """All rows and columns of ``docs``, and ``n_deleted_lines``, with later repeated runs cut from ``text``.
+def dedup_lines(docs: DataFrame, min_words: int = 5, count: str | None = "n_deleted_lines") -> DataFrame:
+    """All rows and columns of ``docs`` with later repeated runs cut from ``text``, and how many lines went as ``count``.
 
     ``text`` changes only where lines are deleted. A document that repeats
     earlier ones throughout keeps its row, with no words left. Null texts stay
-    null. A column of ``docs`` that is itself called ``n_deleted_lines`` is
-    replaced.
+    null. A column of ``docs`` that has the name ``count`` is replaced; without
+    a name, no column is added.
     """
-    columns = [c for c in docs.columns if c != "n_deleted_lines"]
+    columns = [c for c in docs.columns if c != count]
     cut = repeated_runs(docs, min_words).groupBy("doc_key").agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line")))).alias("_cut"))
     rows = docs.select(F.struct(*columns).alias("_row"), row_key("doc_id", "text").alias("doc_key"))
@@ -153,4 +153,4 @@ def dedup_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
         F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n"))
     return joined.select(
         *[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in columns],
-        F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")).alias("n_deleted_lines"))
+        *[F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")).alias(c) for c in [count] if c])

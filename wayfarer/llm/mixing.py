@@ -94,7 +94,7 @@ def mix(
     sized = docs.select(
         F.struct("doc_id", "source", F.xxhash64("text", F.lit(seed)).alias("text")).alias("_at"),
         F.size(words(F.coalesce("text", F.lit("")))).cast("long").alias("size"))
-    # One short row for each distinct document; copies with equal id, source and text are placed together.
+    # One short row for each distinct document; copies with equal id, source and text lie one after the other.
     places = staged(sized.groupBy("_at").agg(F.max("size").alias("size"), F.count("*").alias("copies")), "mix-sizes")
     sources = places.groupBy(F.col("_at.source").alias("source")).agg(
         F.sum(F.col("size") * F.col("copies")).alias("source_size"))
@@ -117,14 +117,34 @@ def mix(
     ).withColumnRenamed("shard", "party")
     quotas = apportion(shards, ["source_key"]).select(
         "source_key", F.col("party").alias("shard"), F.ceil(F.col("weight") / block_words).alias("n_blocks"), "won")
-    return _take(docs, columns, placed.join(quotas, ["source_key", "shard"]), max_repeats, block_words, seed)
-
-
-def _take(docs, columns, placed, max_repeats, block_words, seed) -> DataFrame:
+    placed = placed.join(quotas, ["source_key", "shard"])
+    rows = docs.select(
+        F.struct(*columns).alias("_row"),
+        F.struct("doc_id", "source", F.xxhash64("text", F.lit(seed)).alias("text")).alias("_at"))
+    repeated = _numbered(rows.join(places.where("copies > 1").select("_at"), "_at", "left_semi"))
+    return _take(
+        rows.withColumn("_copy", F.lit(0).cast("long")).join(placed.where("copies = 1"), "_at").unionByName(
+            repeated.join(placed.where("copies > 1"), "_at")),
+        max_repeats, block_words, seed)
+
+
+def _numbered(rows: DataFrame, groups: int = 1000) -> DataFrame:
+    """Add ``_copy``: the rows of each ``_at`` numbered from 0, counted in ``groups`` so that no task has all of them."""
+    rows = staged(rows.withColumn("_no", F.monotonically_increasing_id()), "mix-copies").withColumn(
+        "_group", F.col("_no") % groups)
+    before = Window.partitionBy("_at").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("_at", "_group").agg(F.count("*").alias("_n")).select(
+        "_at", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_at", "_group").orderBy("_no"))
+    return rows.withColumn("_within", within).join(counts, ["_at", "_group"]).select(
+        "_row", "_at", (F.col("_before") + F.col("_within") - 1).alias("_copy"))
+
+
+def _take(placed: DataFrame, max_repeats: int, block_words: int, seed: int) -> DataFrame:
     """Pick the blocks of each shard and cut them at the bounds of its documents."""
     n = F.greatest("n_blocks", F.lit(1))
     quota = F.least("won", n * max_repeats)
-    start = F.col("start")
+    start = F.col("start") + F.col("_copy") * F.col("size")
     end = start + F.col("size")
     # Every block is taken quota / n times, rounded down; the rest of the quota goes to blocks picked by steps.
     times = lambda block: F.floor(quota / n) + F.when(
@@ -135,11 +155,6 @@ def _take(docs, columns, placed, max_repeats, block_words, seed) -> DataFrame:
         (F.least((b + 1) * block_words, end) - F.greatest(b * block_words, start)).alias("n_words"),
         times(b).alias("times"))), lambda x: x["times"] > 0)).otherwise(
             F.array().cast("array<struct<first_word:bigint,n_words:bigint,times:bigint>>"))
-    taken = placed.select("_at", "size", "source_size", "target", parts.alias("parts")).withColumn(
-        "taken", F.aggregate("parts", F.lit(0).cast("long"), lambda a, x: a + x["n_words"] * x["times"]))
-    key = F.xxhash64("_at", F.lit(seed)).alias("_key")
-    rows = docs.select(
-        F.struct(*columns).alias("_row"),
-        F.struct("doc_id", "source", F.xxhash64("text", F.lit(seed)).alias("text")).alias("_at")).select("_row", key)
-    return rows.join(taken.select(key, "size", "source_size", "target", "taken", "parts"), "_key").select(
-        "_row.*", "size", "source_size", "target", "taken", "parts")
+    return placed.withColumn("parts", parts).select(
+        "_row.*", "size", "source_size", "target",
+        F.aggregate("parts", F.lit(0).cast("long"), lambda a, x: a + x["n_words"] * x["times"]).alias("taken"), "parts")
