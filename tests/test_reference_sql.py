@@ -55,6 +55,7 @@ JOBS = {
     "reservations_by_agency": analyses.reservations_by_agency,
     "facility_location_mismatch": analyses.facility_location_mismatch,
     "returning_customers": analyses.returning_customers,
+    "facilities_visited_together": analyses.facilities_visited_together,
     "nightly_occupancy": analyses.nightly_occupancy,
     "paid_per_night_by_facility_type": analyses.paid_per_night_by_facility_type,
     "party_size_by_distance_band": analyses.party_size_by_distance_band,

@@ -6,11 +6,13 @@ import math
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wayfarer.functions.normal import normal_cdf, normal_pdf
 from wayfarer.operators import reports, stats, trends
+from wayfarer.schema import EQUIPMENT_FAMILIES
 
 # Rows in these tests are made up: years, stays and distances chosen to exercise each rule.
 SCHEMA = "Year int, LengthOfStay int, DistanceTraveled double, CustomerState string"
@@ -143,3 +145,35 @@ def test_year_without_distances_keeps_its_row(spark):
         2015: (0, None), 2016: (2, 1.0), None: (2, 1.0)}
     fit = {r.Year: (r.n, r.slope, r.intercept) for r in linear_fit(df).collect()}
     assert fit == {2015: (0, None, None), 2016: (2, 100.0, 0.0)}
+
+
+def test_distance_drivers_equal_a_fit_with_a_column_per_facility(spark):
+    rnd = random.Random(5)
+    members = [m for family in EQUIPMENT_FAMILIES.values() for m in family]
+    schema = "Year int, FacilityID int, LengthOfStay int, NumberOfPeople double, DistanceTraveled double, " + ", ".join(
+        f"{m} int" for m in members)
+
+    def line(i):
+        gear = {m: rnd.choice([None, 0, 1]) if m in ("Tent", "Trailer", "Boat", "Van") else None for m in members}
+        nights, people, place = rnd.randint(1, 9), float(rnd.randint(1, 6)), rnd.choice([1, 1, 1, 2, 3])
+        miles = 900.0 * place + 12 * nights - 7 * people + 30 * (gear["Tent"] or 0) + rnd.gauss(0, 20)
+        return (2014 + i % 2, place, nights, people, miles, *gear.values())
+
+    rows = [line(i) for i in range(300)]
+    kept = {n: [int(sum(r[5 + members.index(m)] or 0 for m in EQUIPMENT_FAMILIES[n]) > 0) for r in rows]
+            for n in ("Tent", "Camper", "Watercraft", "Car")}
+    places = sorted({r[:2] for r in rows})
+    x = np.column_stack([[r[2] for r in rows], [r[3] for r in rows], *kept.values(), *[[r[:2] == p for r in rows] for p in places]]).astype(float)
+    y = np.array([r[4] for r in rows])
+    fit = np.linalg.lstsq(x, y, rcond=None)[0]
+    error = np.sqrt(((y - x @ fit) ** 2).sum() / (len(y) - x.shape[1]) * np.diag(np.linalg.inv(x.T @ x)))
+    want = {n: (pytest.approx(fit[i]), pytest.approx(error[i]), 300) for i, n in enumerate(["LengthOfStay", "NumberOfPeople", *kept])}
+    # No line has an RV, and lines without a distance or party size don't count.
+    gaps = [(*rows[0][:4], None, *rows[0][5:]), (*rows[0][:3], None, *rows[0][4:])]
+    df = spark.createDataFrame([*rows, *gaps], schema)
+    found = {r[0]: tuple(r[1:]) for r in stats.distance_drivers(df).collect()}
+    assert found == want | {"RV": (None, None, 300)}
+    # Two predictors that always move together have no unique solution; without rows there is none either.
+    tied = stats.distance_drivers(df.withColumn("NumberOfPeople", 2.0 * F.col("LengthOfStay"))).collect()
+    none = stats.distance_drivers(df.limit(0)).collect()
+    assert len(tied) == len(none) == 7 and all(r[1] is None and r[2] is None for r in tied + none) and none[0].n == 0

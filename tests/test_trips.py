@@ -122,6 +122,24 @@ def test_returning_customers(spark, many_stays):
     assert {(r[0], r[1]): tuple(r[2:]) for r in got} == want and len(want) > 3
 
 
+def test_facilities_visited_together(spark, many_stays):
+    lines, owner = many_stays
+    visitors = {}
+    for r in lines:
+        if owner.get(r[0]) is not None:
+            visitors.setdefault(r[2], set()).add(owner[r[0]])
+    want = {}
+    for a in visitors:
+        for b in visitors:
+            if a < b and (both := visitors[a] & visitors[b]):
+                want[a, b] = (len(both), len(visitors[a]), len(visitors[b]), len(both) / len(visitors[a] | visitors[b]))
+    kept = spark.createDataFrame([*lines, *lines[:50]], SCHEMA)
+    customers = spark.createDataFrame(list(owner.items()), CUSTOMERS)
+    got = {(r[0], r[1]): tuple(r[2:]) for r in trips.facilities_visited_together(kept, customers).collect()}
+    assert got == want and want
+    assert trips.facilities_visited_together(kept.limit(0), customers).count() == 0
+
+
 def test_nightly_occupancy(spark, many_stays):
     lines, _ = many_stays
     want = {}

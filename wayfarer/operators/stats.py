@@ -8,11 +8,16 @@ driver, and no group is ever gathered into one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.normal import normal_cdf, normal_pdf
 from wayfarer.operators.reports import DISTANCE, NIGHTS, long_cohort, short_cohort
+from wayfarer.schema import EQUIPMENT_FAMILIES
 
 # Density curves are drawn at this many evenly spaced points ...
 CURVE_POINTS = 1000
@@ -204,3 +209,66 @@ def distance_histogram_by_cohort(clean_df: DataFrame, width: float = 100.0) -> D
         "Reservations",
         (F.col("Reservations") / total).alias("share"),
     )
+
+
+def distance_drivers(clean_df: DataFrame) -> DataFrame:
+    """Least-squares effect of stay length, party size and equipment families on distance.
+
+    Every (Year, FacilityID) has an intercept of its own, so only differences
+    within a facility's year count. One row per predictor: ``Coefficient`` in
+    miles per unit, its classical ``StdError`` and ``n``, the rows with a distance
+    and a party size. A predictor that never varies within a group is left out and
+    has nulls; if the others have no unique solution, so have they.
+
+    Variables are centred on their group's means by taking covariances per
+    group; one row with their sums is all that the equations are solved from.
+    """
+    families = {name: F.when(sum((F.coalesce(F.col(c), F.lit(0)) for c in members), F.lit(0)) > 0, 1).otherwise(0)
+                for name, members in EQUIPMENT_FAMILIES.items()}
+    predictors = [NIGHTS, "NumberOfPeople", "Tent", "Camper", "Watercraft", "RV", "Car"]
+    variables = [*predictors, DISTANCE]
+    rows = clean_df.where(F.col(DISTANCE).isNotNull() & F.col("NumberOfPeople").isNotNull()).select(
+        "Year", "FacilityID", *[families.get(c, F.col(c)).cast("double").alias(f"v{i}") for i, c in enumerate(variables)])
+    pairs = [(i, j) for i in range(len(variables)) for j in range(i + 1)]
+    groups = rows.groupBy("Year", "FacilityID").agg(
+        F.count(F.lit(1)).alias("n"), *[F.covar_pop(f"v{i}", f"v{j}").alias(f"c{i}_{j}") for i, j in pairs],
+        *[(F.min(f"v{i}") < F.max(f"v{i}")).alias(f"varies{i}") for i in range(len(predictors))])
+    total = groups.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("groups"),
+        F.array(*[F.coalesce(F.sum(F.col("n") * F.col(f"c{i}_{j}")), F.lit(0.0)) for i, j in pairs]).alias("products"),
+        F.array(*[F.coalesce(F.bool_or(f"varies{i}"), F.lit(False)) for i in range(len(predictors))]).alias("varies"))
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                effect, error = _solve_centred(np.array(row.products), np.array(row.varies), row.n - row.groups)
+                yield pd.DataFrame({"predictor": predictors, "Coefficient": effect, "StdError": error, "n": row.n})
+
+    solved = total.mapInPandas(solve, "predictor string, Coefficient double, StdError double, n bigint")
+    return solved.select("predictor", *[F.nanvl(c, F.lit(None).cast("double")).alias(c) for c in ("Coefficient", "StdError")], "n")
+
+
+def _solve_centred(products: np.ndarray, varies: np.ndarray, free: int) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and standard errors, NaN where there are none.
+
+    ``products`` is the lower triangle, row by row, of the summed products of all centred variables, the explained one
+    last; ``free`` are the rows less the intercepts.
+    """
+    size = len(varies) + 1
+    matrix = np.zeros((size, size))
+    matrix[np.tril_indices(size)] = products
+    matrix += np.tril(matrix, -1).T
+    effect, error = np.full(size - 1, np.nan), np.full(size - 1, np.nan)
+    used = np.flatnonzero(varies)
+    scale = np.sqrt(np.diag(matrix)[used])
+    # Scaled to correlations, so that units don't matter for telling whether there is one solution.
+    related = matrix[np.ix_(used, used)] / np.outer(scale, scale)
+    if not len(used) or np.linalg.eigvalsh(related)[0] < 1e-10:
+        return effect, error
+    inverse = np.linalg.inv(related) / np.outer(scale, scale)
+    effect[used] = inverse @ matrix[used, -1]
+    free -= len(used)
+    if free > 0:
+        left = max(matrix[-1, -1] - effect[used] @ matrix[used, -1], 0.0)
+        error[used] = np.sqrt(left / free * np.diag(inverse))
+    return effect, error

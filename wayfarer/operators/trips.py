@@ -140,6 +140,29 @@ def returning_customers(clean_df: DataFrame, customers: DataFrame) -> DataFrame:
     return cohorts.select("FirstYear", "StayYear", "Customers", (F.col("Customers") / everyone).alias("share"), "AvgDistance")
 
 
+def facilities_visited_together(kept_lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Pairs of facilities that the same customers stayed at, whenever and in whatever order.
+
+    ``share`` is the part of the customers of either facility who stayed at
+    both. ``kept_lines`` are typed lines that pass the cleaning filters. Stays
+    without a customer are left out.
+
+    Stays are reduced to one row per customer and facility before they are paired,
+    so a customer has at most as many rows as there are facilities.
+    """
+    known = customers.where(F.col("CustomerID").isNotNull()).select(ID, "CustomerID")
+    visits = stays(kept_lines, STAY_COLUMNS[:4]).join(known, ID).select("CustomerID", "FacilityID").distinct()
+    pairs = visits.withColumnRenamed("FacilityID", "FacilityA").join(
+        visits.withColumnRenamed("FacilityID", "FacilityB"), "CustomerID").where("FacilityA < FacilityB").groupBy(
+        "FacilityA", "FacilityB").agg(F.count(F.lit(1)).alias("SharedCustomers"))
+    sizes = visits.groupBy("FacilityID").agg(F.count(F.lit(1)).alias("_n"))
+    for side in ("A", "B"):
+        pairs = pairs.join(sizes.toDF(f"Facility{side}", f"Customers{side}"), f"Facility{side}")
+    either = F.col("CustomersA") + F.col("CustomersB") - F.col("SharedCustomers")
+    return pairs.select("FacilityA", "FacilityB", "SharedCustomers", "CustomersA", "CustomersB",
+                        (F.col("SharedCustomers") / either).alias("share"))
+
+
 def nightly_occupancy(kept_lines: DataFrame) -> DataFrame:
     """Stays at each facility on each night that is part of one, and how many of them arrive that day.
 

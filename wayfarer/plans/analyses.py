@@ -241,6 +241,17 @@ def returning_customers(spark: SparkSession, folder: str) -> DataFrame:
     return trips.returning_customers(lines, inputs.reservation_customers(spark, folder))
 
 
+def facilities_visited_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of facilities that belong to one travel region or route, judged by the customers they share."""
+    lines = typed(inputs.reservations(spark, folder), keep=(trips.ID,)).where(has_required() & plausible_stay())
+    return trips.facilities_visited_together(lines, inputs.reservation_customers(spark, folder))
+
+
+def distance_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether longer stays go with longer journeys at equal facility, year, party size and equipment."""
+    return stats.distance_drivers(_c(spark, folder))
+
+
 def nightly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Stays and arrivals at every facility on every night that someone stays there."""
     lines = typed(inputs.reservations(spark, folder), keep=(trips.ID,)).where(has_required() & plausible_stay())
