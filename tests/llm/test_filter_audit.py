@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import permutations
 
 import pytest
@@ -61,6 +62,20 @@ def test_audit_equals_applying_the_filters(spark):
     assert {tuple(row[:3]): tuple(row[3:]) for row in got} == expected
 
 
+def test_rows_stay_out_of_the_driver(spark, capsys):
+    """A small file may hold many rows, and more once they are exploded, so no join on rows gathers them for a broadcast."""
+    docs = spark.createDataFrame([(i, "xy"[i % 2] * (i % 7), "s", None) for i in range(50)], SCHEMA)
+    rows = filter_audit.numbered(docs, F.col("source"), checks())
+    copies = filter_audit.later_copies(rows)
+    failing = filter_audit.failing_ids(rows, {"c": copies}, ["x", "y", "z", "c"])
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    for df in (copies, filter_audit._counts(rows, failing, labels, 4)):
+        df.explain()
+        plan = capsys.readouterr().out
+        assert re.search(r"SortMergeJoin \[(row|digest)#", plan)
+        assert not re.search(r"BroadcastHashJoin \[(row|doc_id|digest)#", plan)
+
+
 def test_nothing_to_audit(spark):
     sound = spark.createDataFrame([(1, "aaa", "s", None), (2, "bbb", "s", None)], SCHEMA)
     got = run(spark, sound, []).collect()
