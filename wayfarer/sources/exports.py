@@ -45,9 +45,11 @@ def conform(df: DataFrame, required: Sequence[str] = EXPORT_COLUMNS) -> DataFram
 
 
 def text_of_either(c: str) -> Column:
-    """A field that was read as Latin-1, taken as UTF-8 if its bytes are valid UTF-8."""
+    """A field that was read as Latin-1, taken as UTF-8 if its bytes are valid UTF-8. ASCII is the same in both."""
     name = f"`{c}`"
-    return F.expr(f"coalesce(try_validate_utf8(cast(encode({name}, 'ISO-8859-1') AS string)), {name}) AS {name}")
+    return F.expr(
+        f"CASE WHEN octet_length({name}) = char_length({name}) THEN {name} "
+        f"ELSE coalesce(try_validate_utf8(cast(encode({name}, 'ISO-8859-1') AS string)), {name}) END AS {name}")
 
 
 def read_export_table(spark: SparkSession, path: str) -> DataFrame:
