@@ -368,6 +368,32 @@ def test_network_learns_from_every_position(spark, docs):
     assert uses == language_model.CONTEXT * counts.total
 
 
+def test_sums_of_equal_rows():
+    r = np.random.default_rng(1)
+    rows, values, uses = r.integers(0, 30, 200), r.normal(size=(200, 3)).astype(np.float32), r.integers(0, 6, 200)
+    slots = r.integers(0, 200, 40)  # whatever an earlier call has left there
+    for given in (None, uses):
+        found, times, total = language_model._summed(rows, values, given, slots)
+        assert sorted(found) == sorted(set(rows.tolist()))
+        for row, n, own in zip(found, times, total):
+            assert n == (np.ones(200) if given is None else given)[rows == row].sum()
+            assert own == pytest.approx(values[rows == row].sum(axis=0), abs=1e-5)
+
+
+def test_a_step_learns_nothing_across_texts():
+    counts = language_model.Counts([None] * 3, np.array([5, 3, 2]), 4, 20, 8)
+    context = language_model.CONTEXT
+    made = []
+    for before in (0, 1):  # the token before the text's first one belongs to another text
+        net = language_model.Network(counts)
+        sums, seen, slots = [np.full_like(p, 0.1) for p in net.parts], *([np.zeros(len(p), np.int64) for p in net.parts] for _ in range(2))
+        tokens_ = np.array([before] * context + [2, 2, 4])
+        net.learn(tokens_, np.array([0] * context + [0, 1, 2]), np.random.default_rng(3), sums, seen, slots)
+        assert seen[0].sum() == 3 * context and seen[0][before] == 0
+        made.append(net.parts)
+    assert all(np.array_equal(a, b) for a, b in zip(*made))
+
+
 def test_pipeline_stages_take_odd_rows(spark, docs, tmp_path):
     spark.createDataFrame([(i, 1, 0) for i in range(10)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, invented(7, 120)[:200])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
